@@ -49,13 +49,15 @@ def _sort_key(row):
     return tuple(k(v) for v in row)
 
 
-def _close(a, b, rel, abs_):
+def _close(a, b, rel, abs_, int_slack=0):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, int) and isinstance(b, int) and not isinstance(a, bool):
+        return abs(a - b) <= int_slack
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, rel, abs_, int_slack) for x, y in zip(a, b))
     return a == b
 
 
@@ -71,12 +73,16 @@ def duck_rows(con, sql, columns):
     return [tuple(_norm(r[i]) for i in idx) for r in out]
 
 
-def assert_matches(df, root: str, sql: str, rel: float = 1e-9, abs_: float = 1e-6) -> int:
-    """Assert the rows of ``df`` equal the SQL's rows as a multiset."""
+def assert_matches(df, root: str, sql: str, rel: float = 1e-9, abs_: float = 1e-6, int_slack: int = 0) -> int:
+    """Assert the rows of ``df`` equal the SQL's rows as a multiset.
+
+    ``int_slack`` admits whole numbers rounded from values both engines
+    compute a hair apart (a sum in another order lands on either side of
+    a half)."""
     cols = df.columns
     got = sorted(spark_rows(df), key=_sort_key)
     want = sorted(duck_rows(duck(root), sql, cols), key=_sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert _close(g, w, rel, abs_), f"mismatch:\n spark {g}\n duck  {w}"
+        assert _close(g, w, rel, abs_, int_slack), f"mismatch:\n spark {g}\n duck  {w}"
     return len(got)
