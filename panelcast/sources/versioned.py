@@ -68,3 +68,15 @@ def read_current(spark: SparkSession, root: str, schema: StructType, fmt: str =
     if path is None:
         return None
     return spark.read.schema(schema).format(fmt).load(path)
+
+
+def is_complete(path: str) -> bool:
+    """True when a Spark write to ``path`` committed (``_SUCCESS`` exists)."""
+    fs, base = _fs(path)
+    return fs.get_file_info(f"{base}/{SUCCESS}").type == pafs.FileType.File
+
+
+def has_subfolders(path: str) -> bool:
+    fs, base = _fs(path)
+    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    return any(i.type == pafs.FileType.Directory for i in infos)
