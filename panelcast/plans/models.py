@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelcast import KEYS, NATIONAL
 from panelcast.functions.models import MODEL_ORDER, normalized_name, resolve_model
 from panelcast.operators import analytics, backtest, evaluation, forecasting, requests, series
+from panelcast.operators.baselines import floor_zero
 from panelcast.plans import inputs
 from panelcast.schemas import FORECAST_STATUS
 from panelcast.session import run_dir
@@ -223,3 +224,37 @@ def custom_forecaster_apply(spark: SparkSession, root: str) -> DataFrame:
 
     out = forecasting.apply_forecaster(inputs.every_series(spark, root), seasonal_mean, HORIZON, "TrailingMean")
     return out.select("item", "region", "model", "step", "ds", "yhat", "yhat_lower", "yhat_upper", "error")
+
+
+def direct_multistep_forecast(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
+    """Direct multi-step forecast: one linear model per series and horizon.
+
+    For each h, y(t + h) is regressed on y(t) over every pair of days h
+    apart in the series; the fit uses Spark's stable covariance aggregates,
+    so training is one join and one grouped aggregation, with no Python.
+    The forecast for T + h is a_h + b_h * y(T) with an 80% band from the
+    residual variance; values are floored at 0.
+    """
+    nat = series.min_history(inputs.national(spark, root), MIN_ROWS).select("item", "region", "ds", "y")
+    pairs = nat.select("item", "region", "ds", F.col("y").alias("x"),
+                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    target = nat.select("item", "region", F.col("ds").alias("tds"), F.col("y").alias("t"))
+    pairs = pairs.join(target, (pairs["item"] == target["item"]) & (pairs["region"] == target["region"])
+                       & (F.date_add(pairs["ds"], pairs["h"]) == target["tds"])).select(
+        pairs["item"], pairs["region"], "h", "x", "t")
+    fit = pairs.groupBy("item", "region", "h").agg(
+        F.covar_samp("x", "t").alias("cxy"), F.var_samp("x").alias("vx"), F.var_samp("t").alias("vt"),
+        F.avg("x").alias("mx"), F.avg("t").alias("mt"), F.count(F.lit(1)).alias("n"))
+    b = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
+    fit = fit.select("item", "region", "h", "n", b.alias("b"), (F.col("mt") - b * F.col("mx")).alias("a"),
+                     "cxy", "vx", "vt")
+    resid_var = F.greatest(F.col("vt") - F.col("b") * F.col("cxy"), F.lit(0.0)) * (F.col("n") - 1) / F.greatest(
+        F.col("n") - 2, F.lit(1))
+    last = series.last_actual(nat).drop("n")
+    fc = fit.join(last, ["item", "region"])
+    yhat = F.col("a") + F.col("b") * F.col("last_y")
+    half = F.lit(1.2815515655446004) * F.sqrt(resid_var)
+    return fc.select("item", "region", F.lit("DirectOLS").alias("model"), F.col("h").cast("int").alias("step"),
+                     F.date_add("last_ds", F.col("h")).alias("ds"), floor_zero(yhat).alias("yhat"),
+                     floor_zero(yhat - half).alias("yhat_lower"), floor_zero(yhat + half).alias("yhat_upper"),
+                     F.col("n").alias("n_train"))
