@@ -27,12 +27,17 @@ def latest_per_key(
     order: Sequence[str | Column],
     values: Sequence[str],
 ) -> DataFrame:
-    """One row per ``key``: the ``values`` of the row greatest in ``order``.
+    """One row per ``key``: the ``values`` of the row greatest in ``order``
+    (the order must be unique within a key).
 
     ``max_by`` over a struct is a declarative aggregate, so Spark combines
     map-side before the shuffle: a key repeated millions of times costs one
     row per map task, which keeps a hot key from landing in one reducer.
     """
+    if len(order) == 1 and isinstance(order[0], str):
+        # One scalar order column, unique within a key: one max_by per value
+        # keeps fixed-width buffers, so Spark uses hash aggregation.
+        return df.groupBy(*key).agg(*[F.max_by(v, order[0]).alias(v) for v in values])
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     win = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order_cols)).alias("_w")
     return df.groupBy(*key).agg(win).select(*key, *[F.col(f"_w.{v}").alias(v) for v in values])

@@ -258,3 +258,67 @@ def direct_multistep_forecast(spark: SparkSession, root: str, horizon: int = HOR
                      F.date_add("last_ds", F.col("h")).alias("ds"), floor_zero(yhat).alias("yhat"),
                      floor_zero(yhat - half).alias("yhat_lower"), floor_zero(yhat + half).alias("yhat_upper"),
                      F.col("n").alias("n_train"))
+
+
+def regional_price_index(panel: DataFrame) -> DataFrame:
+    """Outside-driver stand-in derived from the prices themselves: per
+    (region, ds), the mean over reported items of price / the item's
+    long-run mean price. It moves with region-wide cost pressure (fuel,
+    transport, weather shocks) that hits many items at once."""
+    item_mean = panel.groupBy("item").agg(F.avg("price").alias("_m"))
+    rel = panel.join(item_mean, "item").select("region", "ds", (F.col("price") / F.col("_m")).alias("_r"))
+    return rel.groupBy("region", "ds").agg(F.avg("_r").alias("driver"))
+
+
+def with_drivers(series_df: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Join outside drivers to series rows by (region, ds) before training."""
+    return series_df.join(drivers, ["region", "ds"], "left")
+
+
+def driver_regression_forecast(series_df: DataFrame, drivers: DataFrame, horizon: int,
+                               model: str = "DriverOLS") -> DataFrame:
+    """Direct forecast y(T + h) = a_h + b_h y(T) + c_h driver(T), one fit
+    per (series, h). The training pairs come from ``lead`` over the series
+    window (no self-join) and the fit from covariance aggregates, solved
+    in closed form; a degenerate driver falls back to y(T) alone."""
+    from pyspark.sql import Window
+
+    rows = with_drivers(series_df, drivers).where(F.col("driver").isNotNull())
+    w = Window.partitionBy(*KEYS).orderBy("ds")
+    leads = F.array(*[F.lead("y", h).over(w) for h in range(1, horizon + 1)])
+    ahead = rows.select(*KEYS, "y", "driver", leads.alias("_ahead"))
+    pairs = ahead.select(*KEYS, "y", "driver", F.posexplode("_ahead").alias("_i", "t")).where(F.col("t").isNotNull())
+    pairs = pairs.select(*KEYS, (F.col("_i") + 1).alias("h"), "y", "driver", "t")
+    s = pairs.groupBy(*KEYS, "h").agg(
+        F.var_samp("y").alias("syy"), F.var_samp("driver").alias("sdd"), F.covar_samp("y", "driver").alias("syd"),
+        F.covar_samp("t", "y").alias("sty"), F.covar_samp("t", "driver").alias("std"), F.var_samp("t").alias("stt"),
+        F.avg("y").alias("my"), F.avg("driver").alias("md"), F.avg("t").alias("mt"), F.count(F.lit(1)).alias("n"))
+    det = F.col("syy") * F.col("sdd") - F.col("syd") * F.col("syd")
+    ok = det > F.lit(1e-12) * F.col("syy") * F.col("sdd")
+    b = F.when(ok, (F.col("sty") * F.col("sdd") - F.col("std") * F.col("syd")) / det).otherwise(
+        F.when(F.col("syy") > 0, F.col("sty") / F.col("syy")).otherwise(F.lit(0.0)))
+    c = F.when(ok, (F.col("std") * F.col("syy") - F.col("sty") * F.col("syd")) / det).otherwise(F.lit(0.0))
+    s = s.select("*", b.alias("b"), c.alias("c"))
+    s = s.select("*", (F.col("mt") - F.col("b") * F.col("my") - F.col("c") * F.col("md")).alias("a"),
+                 (F.greatest(F.col("stt") - F.col("b") * F.col("sty") - F.col("c") * F.col("std"), F.lit(0.0))
+                  * (F.col("n") - 1) / F.greatest(F.col("n") - 3, F.lit(1))).alias("rv"))
+    last = rows.groupBy(*KEYS).agg(F.max_by(F.struct("y", "driver"), "ds").alias("_l"), F.max("ds").alias("last_ds"))
+    fc = s.join(last, list(KEYS))
+    yhat = F.col("a") + F.col("b") * F.col("_l.y") + F.col("c") * F.col("_l.driver")
+    half = F.lit(1.2815515655446004) * F.sqrt("rv")
+    return fc.select(*KEYS, F.lit(model).alias("model"), F.col("h").cast("int").alias("step"),
+                     F.date_add("last_ds", F.col("h")).alias("ds"), floor_zero(yhat).alias("yhat"),
+                     floor_zero(yhat - half).alias("yhat_lower"), floor_zero(yhat + half).alias("yhat_upper"),
+                     F.col("c").alias("driver_coef"))
+
+
+def external_regressor_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    """Regional forecasts with an outside driver joined by day and region.
+
+    The tables carry no weather or fuel series, so the driver is the
+    regional price index derived from the panel itself; any table with the
+    same (region, ds, driver) shape can be passed to
+    :func:`driver_regression_forecast` instead."""
+    pnl = inputs.panel(spark, root)
+    reg = series.min_history(series.regional_series(pnl), MIN_ROWS)
+    return driver_regression_forecast(reg, regional_price_index(pnl), horizon)

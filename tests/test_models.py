@@ -107,3 +107,22 @@ def test_short_series_get_an_error_row(spark, calendar):
     df = panel(spark).where(F.col("ds") < START + dt.timedelta(days=89))
     scores = backtest.backtest(df, ["LightGBM"], calendar, None, holdout=30, min_rows=90).collect()
     assert all(r.mape is None and r.error and len(r.error) <= 100 for r in scores)
+
+
+def test_driver_regression_recovers_exact_relation(spark):
+    """Made-up series with y(t+1) = 0.5 y(t) + 2 d(t) + 10 exactly."""
+    from panelcast.plans.models import driver_regression_forecast
+
+    rng = np.random.default_rng(3)
+    d = rng.normal(size=200) * 5 + 50
+    y = [100.0]
+    for i in range(199):
+        y.append(0.5 * y[-1] + 2 * d[i] + 10)
+    days = [START + dt.timedelta(days=i) for i in range(200)]
+    ser = spark.createDataFrame([("x", "R", days[i], float(y[i])) for i in range(200)],
+                                "item string, region string, ds date, y double")
+    drv = spark.createDataFrame([("R", days[i], float(d[i])) for i in range(200)], "region string, ds date, driver double")
+    r = driver_regression_forecast(ser, drv, 3).where(F.col("step") == 1).first()
+    assert r.yhat == pytest.approx(0.5 * y[-1] + 2 * d[-1] + 10, rel=1e-9)
+    assert r.driver_coef == pytest.approx(2.0, rel=1e-9)
+    assert r.yhat_upper - r.yhat_lower == pytest.approx(0.0, abs=1e-6)
