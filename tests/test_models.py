@@ -126,3 +126,17 @@ def test_driver_regression_recovers_exact_relation(spark):
     assert r.yhat == pytest.approx(0.5 * y[-1] + 2 * d[-1] + 10, rel=1e-9)
     assert r.driver_coef == pytest.approx(2.0, rel=1e-9)
     assert r.yhat_upper - r.yhat_lower == pytest.approx(0.0, abs=1e-6)
+
+
+@pytest.mark.parametrize("params", [gbt.LEAFWISE, gbt.DEPTHWISE])
+def test_both_growth_policies_fit_a_clean_signal(params):
+    rng = np.random.default_rng(1)
+    Xs = [rng.normal(size=(400, 18)) for _ in range(3)]
+    ys = [3 * x[:, 8] + np.sin(x[:, 9]) + 0.1 * rng.normal(size=400) for x in Xs]
+    forest = gbt.fit_batch(gbt.Batch(Xs, ys, 32), params, None, [1, 2, 3])
+    for s in range(3):
+        pred = np.array([gbt.predict_step([forest], np.stack([Xs[0][i], Xs[1][i], Xs[2][i]]))[s, 0] for i in range(100)])
+        rmse = float(np.sqrt(np.mean((pred - ys[s][:100]) ** 2)))
+        assert rmse < 0.35 * float(np.std(ys[s]))
+    if params.growth == "depthwise":
+        assert forest.depth <= 6
