@@ -55,7 +55,7 @@ def ingest(spark: SparkSession, root: str, store_root: str, forecasts_root: str
         # Keys are unique in the merged table, so row_no only needs to be
         # unique; it orders nothing within one version.
         out = merged.select(F.monotonically_increasing_id().alias("row_no"), "ds", "region", "item", "price")
-        path = versioned.publish(out, f"{store_root}/price_store")
+        path = publish_store(out, f"{store_root}/price_store")
     finally:
         cands.unpersist()
     if forecasts_root is not None:
@@ -63,6 +63,14 @@ def ingest(spark: SparkSession, root: str, store_root: str, forecasts_root: str
     return path
 
 
+def publish_store(rows: DataFrame, root: str) -> str:
+    """Publish a price-store version partitioned by item, so readers of a
+    few items prune the rest. Rows are sorted within each task rather than
+    shuffled by item, so an item holding a large share of the rows never
+    lands in one task; each task writes at most one file per item."""
+    return versioned.publish(rows.sortWithinPartitions("item", "region", "ds"), root, partition_by=["item"])
+
+
 def read_store(spark: SparkSession, store_root: str) -> DataFrame | None:
     return versioned.read_current(spark, f"{store_root}/price_store", PRICE_STORE)
 
@@ -78,5 +86,5 @@ def deduplicate_price_store(spark: SparkSession, root: str) -> DataFrame:
     """Repair the stored table and publish the result as a new version."""
     base = run_dir(spark, "dedup")
     repaired = cleaning.clean_panel(inputs.store(spark, root), keep_row_no=True)
-    path = versioned.publish(repaired.select("row_no", "ds", "region", "item", "price"), f"{base}/price_store")
+    path = publish_store(repaired.select("row_no", "ds", "region", "item", "price"), f"{base}/price_store")
     return spark.read.schema(PRICE_STORE).parquet(path).select("ds", "region", "item", "price", "row_no")

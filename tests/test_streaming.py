@@ -79,11 +79,12 @@ def test_request_stream_answers_once(spark, tmp_path):
         df["horizon"] = df["horizon"].astype("Int32")
         pq.write_table(pa.Table.from_pandas(df, preserve_index=False), land / name)
 
+    # made-up requests for the test
     write("a.parquet", [(1, "2026-03-01", "2026-03-01", "x", "National", "lgbm", 3),
                         (2, "2026-03-01", "2026-03-01", "x", "National", None, 0)])
     out, ck = str(tmp_path / "ans"), str(tmp_path / "ck")
     request_stream.start(spark, str(land), store, out, ck, files_per_batch=1).awaitTermination()
-    # a retry of request 1 and a request logged days late
+    # made-up requests: a retry of request 1 and a request logged days late
     write("b.parquet", [(1, "2026-03-01", "2026-03-01", "x", "National", "lgbm", 3),
                         (3, "2026-03-01", "2026-03-05", "x", "National", "auto", 2)])
     request_stream.start(spark, str(land), store, out, ck, files_per_batch=1).awaitTermination()
