@@ -106,11 +106,18 @@ def fingerprint_expr(min_ds, max_ds, n_rows, n_items):
     return F.substring(F.md5(text), 1, 12)
 
 
-def data_fingerprint(panel: DataFrame) -> DataFrame:
-    agg = panel.agg(
-        F.min("ds").alias("min_ds"), F.max("ds").alias("max_ds"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("item").alias("n_items"),
-    )
+def data_fingerprint(panel: DataFrame, with_content: bool = False) -> DataFrame:
+    """One row: day span, row and item counts and the 12-digit fingerprint.
+
+    With ``with_content``, also ``content_hash``: the XOR of a 64-bit hash
+    of every (ds, region, item, price) row. It is order-independent (any
+    partitioning gives the same value) and changes when a price changes,
+    which the fingerprint alone does not notice."""
+    aggs = [F.min("ds").alias("min_ds"), F.max("ds").alias("max_ds"),
+            F.count(F.lit(1)).alias("n_rows"), F.count_distinct("item").alias("n_items")]
+    if with_content:
+        aggs.append(F.bit_xor(F.xxhash64("ds", "region", "item", "price")).alias("content_hash"))
+    agg = panel.agg(*aggs)
     return agg.select(
         "*", fingerprint_expr(F.col("min_ds"), F.col("max_ds"), F.col("n_rows"), F.col("n_items")).alias("fingerprint"))
 

@@ -67,7 +67,7 @@ def forecast_store_run(spark: SparkSession, root: str, series_df: DataFrame, mod
     path = forecast_store.write_forecasts(fc, base)
     versioned.publish(_status(series_df, out, model).coalesce(1), f"{base}/status")
     written = spark.read.schema(forecast_store.FORECAST_STORE).parquet(path)
-    fp = analytics.data_fingerprint(inputs.panel(spark, root))
+    fp = analytics.data_fingerprint(inputs.panel(spark, root), with_content=True)
     generated = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     forecast_store.write_manifest(forecast_store.manifest_row(written, model, fp, generated), base)
     out.unpersist()
@@ -164,7 +164,7 @@ def auto_model_selection_national(spark: SparkSession, root: str) -> DataFrame:
     versioned.publish(board, f"{base}/leaderboard")
     path = forecast_store.write_forecasts(fc, base)
     written = spark.read.schema(forecast_store.FORECAST_STORE).parquet(path)
-    fp = analytics.data_fingerprint(inputs.panel(spark, root))
+    fp = analytics.data_fingerprint(inputs.panel(spark, root), with_content=True)
     generated = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     forecast_store.write_manifest(forecast_store.manifest_row(written, "auto", fp, generated), base)
     return written.select("item", "model", "step", "ds", "yhat", "yhat_lower", "yhat_upper", "last_y", "last_ds")
