@@ -54,17 +54,20 @@ def day_features(days: DataFrame, calendar: DataFrame) -> DataFrame:
                           ne["nearest_event"].alias("nearest_event"))
 
 
-def with_event_distance(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Adds ``event_distance``, computed per distinct day and joined back."""
-    per_day = day_features(rows, calendar).select("ds", "event_distance")
+def with_event_distance(rows: DataFrame, calendar: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Adds ``event_distance``, computed per day and joined back.
+
+    ``days`` (a ``ds`` column covering the rows' days) avoids deriving the
+    day table from ``rows`` themselves, which would evaluate their whole
+    lineage a second time."""
+    per_day = day_features(rows if days is None else days, calendar).select("ds", "event_distance")
     return rows.join(F.broadcast(per_day), "ds", "left")
 
 
 def day_span(valid_rows: DataFrame) -> DataFrame:
     """Every day from the least to the greatest ds of ``valid_rows``."""
-    lo = valid_rows.agg(F.min("ds")).scalar()
-    hi = valid_rows.agg(F.max("ds")).scalar()
-    return valid_rows.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("ds"))
+    span = valid_rows.agg(F.struct(F.min("ds").alias("lo"), F.max("ds").alias("hi"))).scalar()
+    return valid_rows.sparkSession.range(1).select(F.explode(F.sequence(span["lo"], span["hi"])).alias("ds"))
 
 
 def event_window_flags(span: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -100,11 +103,11 @@ def rolling_columns(keys=KEYS) -> list[Column]:
     return out
 
 
-def feature_matrix(series: DataFrame, calendar: DataFrame, keys=KEYS) -> DataFrame:
+def feature_matrix(series: DataFrame, calendar: DataFrame, keys=KEYS, days: DataFrame | None = None) -> DataFrame:
     """Series rows with the 18 features. All windows share one partitioning
     and ordering, so Spark evaluates them in a single sorted pass."""
     base = series.select(*keys, "ds", "y", *calendar_columns(F.col("ds")), *lag_columns(keys), *rolling_columns(keys))
-    with_ev = with_event_distance(base, calendar)
+    with_ev = with_event_distance(base, calendar, days)
     return with_ev.select(*keys, "ds", "y", *FEATURE_COLUMNS)
 
 

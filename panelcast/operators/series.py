@@ -80,11 +80,12 @@ def national_series(panel: DataFrame, label: str = NATIONAL) -> DataFrame:
 def all_observations(panel: DataFrame, label: str = NATIONAL) -> DataFrame:
     """Observed (not yet filled) rows of every regional and national series.
 
-    A stored region spelled exactly like the national label would collide
-    with the national series, so it is left out of the regional half.
+    Both halves read the same deduplicated panel, so Spark computes its
+    shuffle once and reuses it. The national label is reserved: the ingest
+    rejects sheet rows that use it as a region, so a clean store never
+    carries it.
     """
-    regional = regional_observations(panel.where(F.col("region") != F.lit(label)))
-    return regional.unionByName(national_observations(panel, label))
+    return regional_observations(panel).unionByName(national_observations(panel, label))
 
 
 def all_series(panel: DataFrame, label: str = NATIONAL) -> DataFrame:
