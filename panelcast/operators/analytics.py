@@ -215,3 +215,23 @@ def seasonal_decompose(series: DataFrame, period: int = 365, keys=("item",)) ->
     rows = rows.withColumn("seasonal", seasonal)
     residual = F.col("y") - F.col("trend") - F.col("seasonal")
     return rows.select(*keys, "ds", "y", "trend", "seasonal", residual.alias("residual"))
+
+
+def price_slips(panel: DataFrame, radius: int = 7, factor: float = 5.0) -> DataFrame:
+    """Observed prices at least ``factor`` times above or below the median
+    of the observations within ``radius`` rows on either side (itself
+    included) in the same (item, region) series: likely typing slips.
+
+    The median runs over a bounded sliding frame of one series, so the
+    cost per row is fixed however long the series."""
+    w = Window.partitionBy("item", "region").orderBy("ds").rowsBetween(-radius, radius)
+    vals = panel.withColumn("_v", F.array_sort(F.collect_list("price").over(w)))
+    m = F.size("_v")
+    mid = F.when(m % 2 == 1, F.element_at("_v", ((m + 1) / 2).cast("int"))).otherwise(
+        (F.element_at("_v", (m / 2).cast("int")) + F.element_at("_v", (m / 2 + 1).cast("int"))) / 2)
+    med = vals.withColumn("neighbour_median", mid).drop("_v")
+    ratio = F.col("price") / F.col("neighbour_median")
+    med = med.withColumn("ratio", ratio)
+    slip = F.when(F.col("ratio") >= factor, F.lit("high")).when(F.col("ratio") <= 1.0 / factor, F.lit("low"))
+    return med.withColumn("slip", slip).where(F.col("slip").isNotNull()).select(
+        "ds", "region", "item", "price", "neighbour_median", "ratio", "slip")

@@ -133,3 +133,9 @@ def regions_without_coords(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return analytics.seasonal_decompose(inputs.national(spark, root), 365)
+
+
+def price_slip_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Clean-panel prices five or more times off the median of the 15
+    observations around them in their series (typing slips to review)."""
+    return analytics.price_slips(inputs.panel(spark, root), 7, 5.0)
