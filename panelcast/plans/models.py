@@ -143,12 +143,16 @@ def choose_and_forecast(spark, root, series_df: DataFrame, horizons: DataFrame)
     """Auto mode for the series in ``horizons`` (keys, horizon): backtest the
     four models on 30 days, pick the lowest MAPE (ties by model order,
     'Prophet' when none scores), refit the choice on the whole series.
+    The selection backtest skips the quantile models, which cannot change
+    a point path or its MAPE; the refit produces the full band.
     Returns (forecasts, leaderboard)."""
     sel = series_df.join(horizons.select(*KEYS), list(KEYS), "left_semi").persist()
-    scores = backtest.backtest(sel, MODEL_ORDER, _calendar(spark, root), _holidays(spark, root), HOLDOUT, MIN_ROWS)
+    scores = backtest.backtest(sel, MODEL_ORDER, _calendar(spark, root), _holidays(spark, root), HOLDOUT, MIN_ROWS,
+                               bands=False)
     board = evaluation.leaderboard(scores, KEYS, MODEL_ORDER).persist()
     best = evaluation.best_model(board, KEYS, default="Prophet")
-    plan = best.join(horizons, list(KEYS)).select(*KEYS, F.array("best_model").alias("models"), "horizon")
+    plan = best.join(horizons, list(KEYS)).select(*KEYS, F.array("best_model").alias("models"), "horizon",
+                                                  F.lit(True).alias("bands"))
     out = forecasting.run(sel, plan, _calendar(spark, root), _holidays(spark, root))
     return forecasting.forecasts_only(out), board
 
