@@ -23,10 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write store versions, streaming checkpoints and lineage cuts under
-    it. When the setting is absent (a local session, as in tests) a private
-    folder is created and registered, so later calls agree.
+    it. A folder set with ``SparkContext.setCheckpointDir`` counts too. When
+    neither is set (a local session, as in tests) a private folder is
+    created and registered, so later calls agree.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if conf_dir:
         return conf_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="panelcast-")
