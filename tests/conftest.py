@@ -40,4 +40,8 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_dir(), "odd")
+    """The small copy of the tables with nulls, repeats and odd keys."""
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"no odd-rows copy under {data_dir()}")
+    return path
