@@ -19,10 +19,14 @@ SUCCESS = "_SUCCESS"
 PREFIX = "version-"
 
 
-def _fs(root: str):
+def filesystem(root: str):
+    """(pyarrow filesystem, path within it) for a local path or a URI."""
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
+_fs = filesystem
+
+
 def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

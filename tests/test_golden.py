@@ -184,3 +184,35 @@ def test_rounding_and_labels(spark):
     assert [r.l for r in got] == ["Rp 2", "Rp 3", "Rp 12,345"]
     lab = spark.createDataFrame([(3.44,), (-1.25,), (0.0,)], "c double").select(fmt.change_label(F.col("c")).alias("x"))
     assert [r.x for r in lab.collect()] == ["▲ 3.4% 90d", "▼ 1.2% 90d", "▲ 0.0% 90d"]
+
+
+def test_workbook_decoding_of_shared_inline_and_numeric_cells():
+    """A made-up two-sheet workbook with shared strings, inline strings, a
+    number, a date serial, a gap in the rows and a blank cell."""
+    import io
+    import zipfile
+
+    from panelcast.sources.workbooks import decode_workbook
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook {ns} {rns}><sheets><sheet name="2024" sheetId="1" r:id="rId1"/>'
+                                        f'<sheet name="2025" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    '<Relationship Id="rId1" Target="worksheets/a.xml"/><Relationship Id="rId2" Target="/xl/worksheets/b.xml"/>'
+                    '</Relationships>')
+        zf.writestr("xl/sharedStrings.xml", f'<sst {ns}><si><t>region</t></si><si><t>rice</t></si><si><t>Aceh</t></si></sst>')
+        zf.writestr("xl/worksheets/a.xml", f'<worksheet {ns}><sheetData>'
+                    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+                    '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>12112</v></c></row>'
+                    '<row r="4"><c r="A4" t="inlineStr"><is><t>Bali</t></is></c><c r="B4" t="inlineStr"><is><t></t></is></c></row>'
+                    '</sheetData></worksheet>')
+        zf.writestr("xl/worksheets/b.xml", f'<worksheet {ns}><sheetData>'
+                    '<row r="1"><c r="A1" t="inlineStr"><is><t>region</t></is></c></row>'
+                    '<row r="2"><c r="A2" t="inlineStr"><is><t>Papua</t></is></c></row></sheetData></worksheet>')
+    rows = list(decode_workbook(buf.getvalue()))
+    assert rows == [("2024", 0, 1, {"region": "Aceh", "rice": "12112"}), ("2024", 0, 3, {"region": "Bali", "rice": ""}),
+                    ("2025", 1, 1, {"region": "Papua"})]
