@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .storage import keep
 from .suffix_array import maximal_repeats
@@ -178,6 +179,12 @@ def cut_repeats(docs: DataFrame, least: int = 200, large_group: int = 20_000, te
     return done.select(*docs.columns, "done.*")
 
 
+@F.udf(StringType(), useArrow=True)
+def whole_characters(kept):
+    """UTF-8 bytes as text, without the parts of characters that a cut went through."""
+    return None if kept is None else bytes(kept).decode("utf-8", "ignore")
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of ``documents`` without repeated strings of 200 bytes."""
     cut = cut_repeats(read_table(spark, root, "documents").select("doc_id", "text"))

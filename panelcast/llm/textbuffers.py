@@ -81,13 +81,13 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         first = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each row its first word's index.
 
-    Words are runs of bytes other than ASCII white space and never cross a
-    row. The third array has one entry more than there are rows.
+    Words are runs of bytes other than ``spaces``, a table of which bytes count
+    as such, by default ASCII white space. They never cross a row. The third array has one entry more than there are rows.
     """
-    inside = ~SPACES[data]
+    inside = ~spaces[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     ends = inside.copy()
