@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Characters that a cut went through are left out whole, and ``n_chars`` is
     counted anew. A document may end up empty.
     """
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode_or_null("kept"), "�", "")).otherwise(F.col("text"))
+    text = F.when(F.col("n_removed") > 0, whole_characters(F.col("kept"))).otherwise(F.col("text"))
     return cut_repeats(docs.select(*COLUMNS)).withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
