@@ -95,6 +95,7 @@ class LeakFinder:
 
     def __init__(self, texts: list[str]):
         rows: dict[int, list[tuple]] = {}
+        self.slots = {}
         for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()), 1 << 62):
             words = read_words(data, offsets)
             for item in range(len(texts)):
@@ -102,9 +103,16 @@ class LeakFinder:
                 size = min(WINDOW, own.stop - own.start)
                 if size + 1 < LEAST_WORDS:
                     continue
-                for k, h in enumerate(_windows(words.template[own], size).tolist()):
+                self.slots[item] = words.value[own], words.slot[own]
+                # A text in one case shows no names, so windows with names are held in plain words too.
+                name = words.template == NAME
+                plain = np.where(name, words.value, words.template)
+                for k, (h, p) in enumerate(zip(_windows(words.template[own], size).tolist(), _windows(plain[own], size).tolist())):
                     at = slice(own.start + k, own.start + k + size)
-                    rows.setdefault(size, []).append((h, item, words.value[at], words.slot[at]))
+                    found = rows.setdefault(size, [])
+                    found.append((h, item, words.value[at], words.slot[at], k))
+                    if p != h:
+                        found.append((p, item, words.value[at], words.slot[at] & ~name[at], k))
         self.by_size = {}
         for size, found in rows.items():
             found.sort(key=lambda r: r[0])
@@ -112,7 +120,7 @@ class LeakFinder:
             keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
             table = HashTable()
             table.add(keys, np.arange(len(keys), dtype=np.int32))
-            self.by_size[size] = table, first, n, np.array([r[1] for r in found]), np.stack([r[2] for r in found]), np.stack([r[3] for r in found])
+            self.by_size[size] = table, first, n, np.array([r[1] for r in found]), np.stack([r[2] for r in found]), np.stack([r[3] for r in found]), np.array([r[4] for r in found])
 
     def find(self, column: pa.Array) -> np.ndarray:
         """Columns ``row, item, windows``: how many windows of an item each row holds."""
@@ -120,28 +128,41 @@ class LeakFinder:
         for first_row, _, data, offsets in text_blocks(column):
             words = read_words(data, offsets)
             row = rows_of(words.first)
-            for size, (table, first, n, items, values, slots) in self.by_size.items():
+            for size, (table, first, n, items, values, slots, place) in self.by_size.items():
                 entry = table.find(_windows(words.template, size))
                 at = np.flatnonzero(entry >= 0)
                 at = at[row[at] == row[at + size - 1]]
                 times = n[entry[at]]
                 which = np.repeat(first[entry[at]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 at = np.repeat(at, times)
-                good = self._consistent(words.value[at[:, None] + np.arange(size)], values[which], slots[which])
+                good = self._telling(words.value[at[:, None] + np.arange(size)], values[which], slots[which])
+                good[good] = self._consistent(words.value, at[good], items[which[good]], place[which[good]], size)
                 pairs, count = np.unique(np.stack([row[at[good]] + first_row, items[which[good]]]), axis=1, return_counts=True)
                 out.append(np.concatenate([pairs, count[None]]))
         return np.concatenate(out, axis=1)
 
     @staticmethod
-    def _consistent(mine: np.ndarray, theirs: np.ndarray, slot: np.ndarray) -> np.ndarray:
-        """Equal slots of the item must be equal in the text, and different ones different.
+    def _telling(mine: np.ndarray, theirs: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Whether each window has enough plain words, or else the item's own values in its slots."""
+        return ((~slot).sum(axis=1) >= min(LEAST_LITERALS, slot.shape[1])) | (mine == theirs).all(axis=1)
 
-        A window of few plain words says little by itself: its slots must have
-        the item's own values.
+    def _consistent(self, values: np.ndarray, at: np.ndarray, items: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
+        """Whether slots are equal in the text where they are in the item, and different elsewhere.
+
+        Windows that lie alike in text and item are judged together.
         """
-        both = slot[:, :, None] & slot[:, None, :]
-        pattern = ((mine[:, :, None] == mine[:, None, :]) == (theirs[:, :, None] == theirs[:, None, :])) | ~both
-        return pattern.all(axis=(1, 2)) & (((~slot).sum(axis=1) >= min(LEAST_LITERALS, slot.shape[1])) | (mine == theirs).all(axis=1))
+        stretches: dict[tuple[int, int], list[int]] = {}
+        spots = list(zip(items.tolist(), (at - place).tolist()))
+        for spot, k in zip(spots, place.tolist()):
+            reach = stretches.setdefault(spot, [k, k])
+            reach[:] = min(reach[0], k), max(reach[1], k)
+        fine = {}
+        for (item, start), (low, high) in stretches.items():
+            theirs, slot = (x[low : high + size] for x in self.slots[item])
+            mine = values[start + low : start + high + size][slot].tolist()
+            theirs = theirs[slot].tolist()
+            fine[item, start] = len({*zip(theirs, mine)}) == len({*theirs}) == len({*mine})
+        return np.array([fine[spot] for spot in spots], dtype=bool)
 
 
 def _finders(benchmark: DataFrame) -> Iterator[tuple[list, LeakFinder]]:

@@ -156,10 +156,10 @@ def cut_repeats(docs: DataFrame, least: int = 200, large_group: int = 20_000, te
     number of stretches cut out. Repeated rows are copies of each other, so
     nothing is left of them if they are long enough.
     """
-    docs = docs.drop("kept", "n_removed", "n_spans", *TEXT_KEY)
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.withColumns({"k1": F.xxhash64(F.lit(1), text), "k2": F.xxhash64(F.lit(2), text)})
-    spans = repeated_spans(keyed.select(*TEXT_KEY, text.alias("text")), least, large_group)
+    row = F.struct(*docs.drop("kept", "n_removed", "n_spans").columns)
+    keyed = docs.select(row.alias("row"), text.alias("text"), F.xxhash64(F.lit(1), text).alias("k1"), F.xxhash64(F.lit(2), text).alias("k2"))
+    spans = repeated_spans(keyed.select(*TEXT_KEY, "text"), least, large_group)
     spans = keep(spans.groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("spans")), "spans")
 
     @F.udf("struct<kept:binary,n_removed:long,n_spans:long>", useArrow=True)
@@ -173,10 +173,10 @@ def cut_repeats(docs: DataFrame, least: int = 200, large_group: int = 20_000, te
         kept = b"".join([*kept, data[at:]])
         return kept, len(data) - len(kept), n
 
-    nothing = F.struct(F.encode(text, "UTF-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    nothing = F.struct(F.encode("text", "UTF-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     joined = keyed.join(spans, TEXT_KEY, "left")
-    done = joined.withColumn("done", F.when(F.col("spans").isNull(), nothing).otherwise(cut(text, F.coalesce("spans", F.array()))))
-    return done.select(*docs.columns, "done.*")
+    done = joined.withColumn("done", F.when(F.col("spans").isNull(), nothing).otherwise(cut("text", F.coalesce("spans", F.array()))))
+    return done.select("row.*", "done.*")
 
 
 @F.udf(StringType(), useArrow=True)
