@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from .hashtable import HashTable
 from .textbuffers import hash_spans
 
-CACHE_ENTRIES = 1 << 21
+CACHE_ENTRIES = 1 << 18
 
 
 class PreTokenCache:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +67,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text",
     sources = docs.select("doc_id", F.col(text_column).alias("text"))
     model = docs.sparkSession.sparkContext.broadcast(fit_quality(sources, labels))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         if model.value is None:
-            return pd.Series(1.0, index=texts.index)
-        return pd.Series(positive_unlabelled.predict(text_features(pa.array(texts, pa.string())), model.value), index=texts.index)
+            return pa.array(np.ones(len(texts)))
+        return pa.array(positive_unlabelled.predict(text_features(texts), model.value))
 
     return docs.withColumn(score_column, score(F.coalesce(F.col(text_column), F.lit(""))))
 
