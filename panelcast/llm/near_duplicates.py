@@ -83,6 +83,13 @@ def _confirm(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, width: in
     return likely.where("same").select("a", "b").unionByName(linked.select("a", "b"))
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose ends lie in different components."""
+    for end in ("a", "b"):
+        pairs = pairs.join(groups.toDF(end, f"group_{end}"), end, "left")
+    return pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that share at least ``percent`` of their word shingles.
 
@@ -91,10 +98,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     and the document with that id is the one to keep.
 
     A shared band key proposes a pair, signatures and then the full sets
-    confirm it. First every document is paired with the smallest id under
-    each of its keys, which joins a large group of copies with as many pairs
-    as it has members. Documents that share a key but still lie in different
-    components are then compared with each other, so no link is lost.
+    confirm it. The smallest id under a key leads it. First every document is
+    compared with the leader that it shares most keys with, which joins a large
+    group of copies with as many pairs as it has members; then with those of
+    its leaders that still lie in other components. Last, all documents that
+    share a key across two components are compared, so no link is lost.
 
     A null or wordless text has no shingles and is linked with nothing. Rows
     that share an id count as one document; a row without an id is kept and
@@ -108,8 +116,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     leaders = keep(leaders.where("leader < last").select("key", "leader"), "leaders")
     members = keep(keys.join(leaders, "key"), "members")
-    first = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = keep(_confirm(first, signatures, docs, width, percent), "links")
+    pairs = members.where("doc_id <> leader").groupBy(F.col("doc_id").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"))
+    pairs = keep(pairs, "pairs")
+    closest = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
+    links = keep(_confirm(closest, signatures, docs, width, percent), "links")
+    groups = keep(connected_components(links), "groups")
+    others = _confirm(_apart(pairs, groups), signatures, docs, width, percent)
+    links = keep(links.unionByName(others), "links")
     groups = keep(connected_components(links), "groups")
 
     placed = members.select("key", "doc_id").join(groups, members.doc_id == groups.node, "left")
