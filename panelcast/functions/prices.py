@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # A plain decimal number filling the whole cell: optional sign, digits, an
 # optional fraction and an optional exponent. Thousands separators, unit
-# suffixes, 'NaN', 'inf', dashes and blanks do not match.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# suffixes, 'NaN', 'inf', dashes and blanks do not match, nor does a cell with
+# a line break behind the number.
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 INF = float("inf")
 

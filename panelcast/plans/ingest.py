@@ -41,7 +41,10 @@ def price_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, root: str, store_root: str, forecasts_root: str | None = None) -> str:
-    """Merge the upload sheets of ``root`` into its price store.
+    """Merge the upload sheets of ``root`` into the price store.
+
+    The store is the latest version under ``store_root``, so that uploads add
+    up; the first ingest starts from the price store of ``root``.
 
     Writes the quarantine and the merged store as new versions under
     ``store_root``, then marks the forecasts under ``forecasts_root`` stale.
@@ -51,7 +54,9 @@ def ingest(spark: SparkSession, root: str, store_root: str, forecasts_root: str
     cands = sheets.candidates(read_table(spark, root, "price_sheets")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         versioned.publish(sheets.quarantine(cands), f"{store_root}/quarantine")
-        merged = sheets.merge_into_store(cleaning.valid_store_rows(inputs.store(spark, root)), cands)
+        before = read_store(spark, store_root)
+        before = inputs.store(spark, root) if before is None else before
+        merged = sheets.merge_into_store(cleaning.valid_store_rows(before), cands)
         # Keys are unique in the merged table, so row_no only needs to be
         # unique; it orders nothing within one version.
         out = merged.select(F.monotonically_increasing_id().alias("row_no"), "ds", "region", "item", "price")

@@ -64,7 +64,7 @@ def forecast_store_run(spark: SparkSession, root: str, series_df: DataFrame, mod
     out = out.persist()
     fc = _with_last(forecasting.forecasts_only(out), series_df)
     path = forecast_store.write_forecasts(fc, base)
-    versioned.publish(_status(series_df, out, model).coalesce(1), f"{base}/status")
+    versioned.publish(_status(series_df, out, model), f"{base}/status")
     written = spark.read.schema(forecast_store.FORECAST_STORE).parquet(path)
     fp = analytics.data_fingerprint(inputs.panel(spark, root), with_content=True)
     generated = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

@@ -92,6 +92,9 @@ def decode_workbook(content: bytes) -> Iterator[tuple[str, int, int, dict]]:
             yield sheet.get("name"), idx, r - header_r, {header[k]: val for k, val in values.items() if k in header}
 
 
+CHUNK_ROWS = 5_000
+
+
 def scan(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
     """One row per data row of every sheet of every workbook under ``path``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path", "content")
@@ -102,11 +105,19 @@ def scan(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
             for p, content in zip(pdf["path"], pdf["content"]):
                 for sheet_name, sheet_idx, row_idx, cells in decode_workbook(bytes(content)):
                     out.append((p, sheet_name, sheet_idx, row_idx, cells))
+                    if len(out) == CHUNK_ROWS:
+                        yield pd.DataFrame(out, columns=SCAN.fieldNames())
+                        out = []
             yield pd.DataFrame(out, columns=SCAN.fieldNames())
 
     return files.mapInPandas(decode, SCAN)
 
 
+def date_cell(text: F.Column) -> F.Column:
+    """A date cell's wall-clock time: an Excel serial number, or a date typed as text."""
+    return F.coalesce(serial_to_timestamp(text), F.try_to_timestamp(text).cast("timestamp_ntz"))
+
+
 def serial_to_timestamp(text: F.Column) -> F.Column:
     """Excel serial day number (text) to a wall-clock timestamp, rounded to
     the millisecond, the precision a day fraction in a double (and Excel
@@ -122,6 +133,6 @@ def sheet_rows(scanned: DataFrame, items: Sequence[str], region_col: str = "regi
     return scanned.select(
         F.col("path").alias("file_name"), "sheet_name", "sheet_idx", "row_idx",
         F.col("cells")[region_col].alias("region"),
-        serial_to_timestamp(F.col("cells")[date_col]).alias("ds_raw"),
+        date_cell(F.col("cells")[date_col]).alias("ds_raw"),
         *[F.col("cells")[c].alias(c) for c in items],
     )
