@@ -60,7 +60,34 @@ def _agreement(a: str, b: str) -> Column:
     return 1 - 2 * differ / F.lit(float(BANDS * ROWS))
 
 
-def _confirm(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """False where ``a`` has too many shingles of its own to be similar enough to any document of the size of ``b``."""
+    return F.col(f"{a}.common") * 100 >= (F.col(f"{b}.size") + F.col(f"{a}.own")) * percent
+
+
+def _bounds(sets: DataFrame) -> DataFrame:
+    """Per document ``size``, ``own`` and ``common``: its shingles, those that no other document has, and the rest.
+
+    An id with several texts has the smallest size, nothing of its own and the
+    largest rest, so that no bound rules out a link of any of them.
+    """
+    once = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    own = once.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    sizes = sets.groupBy("doc_id").agg(F.min(F.size("shingles")).alias("size"), F.max(F.size("shingles")).alias("most"), F.count("*").alias("texts"))
+    sizes = sizes.join(own, "doc_id", "left").withColumn("own", F.when(F.col("texts") == 1, F.coalesce("own", F.lit(0))).otherwise(0))
+    return sizes.select("doc_id", F.struct("size", "own", (F.col("most") - F.col("own")).alias("common")).alias("bounds"))
+
+
+def _rivals(keys: DataFrame, group: str, percent: int) -> DataFrame:
+    """Rows of ``keys`` that may link with a row of the same key and another ``group``."""
+    for _ in range(2):
+        facts = keys.groupBy("key").agg(F.min(group).alias("low"), F.max(group).alias("high"), F.struct(F.min("bounds.size").alias("size")).alias("least"))
+        facts = keep(facts.where("low < high").select("key", "least"), "facts")
+        keys = keep(keys.join(facts, "key").where(_may_link("bounds", "least", percent)).drop("least"), "rivals")
+    return keys
+
+
+def _confirm(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough.
 
     Sizes and signatures go first; what they leave is decided on the full
@@ -71,16 +98,11 @@ def _confirm(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, width: in
     slack = 5 * 2 * ((1 + share) * (1 - share) / 4 / (BANDS * ROWS)) ** 0.5
     side = lambda x: signatures.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
     fits = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (_agreement("s_a", "s_b") >= share - slack)
-    same = (F.col("s_a")[0] == F.col("s_b")[0]) & (F.col("s_a")[1] == F.col("s_b")[1])
-    likely = keep(pairs.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b", same.alias("same")), "likely")
-    open_pairs = likely.where("not same").distinct()
-    ids = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = keep(_sets(docs.join(ids, "doc_id", "left_semi"), width), "sets")
-    both = open_pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
+    likely = keep(pairs.join(side("a"), "a").join(side("b"), "b").where(fits).select("a", "b").distinct(), "likely")
+    both = likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
-    linked = both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent)
-    return likely.where("same").select("a", "b").unionByName(linked.select("a", "b"))
+    return both.where(shared * 100 >= (F.size("x") + F.size("y") - shared) * percent).select("a", "b")
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -97,12 +119,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     ``component_id`` is the smallest id that the document reaches over links,
     and the document with that id is the one to keep.
 
+    Documents with equal sets are linked first, and one of them stands for all.
     A shared band key proposes a pair, signatures and then the full sets
     confirm it. The smallest id under a key leads it. First every document is
     compared with the leader that it shares most keys with, which joins a large
     group of copies with as many pairs as it has members; then with those of
-    its leaders that still lie in other components. Last, all documents that
-    share a key across two components are compared, so no link is lost.
+    its leaders that still lie in other components. Last, documents that share
+    a key across two components are compared, so no link is lost. Shingles that
+    no other document has bound every similarity of a document from above;
+    whatever can't reach the limit under a key is left out of its comparisons.
 
     A null or wordless text has no shingles and is linked with nothing. Rows
     that share an id count as one document; a row without an id is kept and
@@ -112,26 +137,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     signatures = keep(_signatures(docs, width), "signatures")
     nodes = signatures.where("doc_id is not null and n_shingles > 0")
-    keys = nodes.select("doc_id", F.explode("keys").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    leaders = keep(leaders.where("leader < last").select("key", "leader"), "leaders")
-    members = keep(keys.join(leaders, "key"), "members")
-    pairs = members.where("doc_id <> leader").groupBy(F.col("doc_id").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"))
+    equal = [F.col("sketch")[0].alias("d0"), F.col("sketch")[1].alias("d1")]
+    first = keep(nodes.groupBy(*equal).agg(F.min("doc_id").alias("first")), "first")
+    copies = nodes.select("doc_id", *equal).join(first, ["d0", "d1"]).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    copies = keep(copies, "copies")
+    keys = nodes.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    common = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    members = keep(keys.join(keep(common.select("key"), "common"), "key"), "members")
+    sets = keep(_sets(docs.join(keep(members.select("doc_id").distinct(), "ids"), "doc_id", "left_semi"), width), "sets")
+    members = _rivals(members.join(keep(_bounds(sets), "bounds"), "doc_id"), "doc_id", percent)
+
+    leaders = keep(members.groupBy("key").agg(F.min("doc_id").alias("leader")), "leaders")
+    pairs = members.join(leaders, "key").where("doc_id <> leader").groupBy(F.col("doc_id").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("n"))
     pairs = keep(pairs, "pairs")
     closest = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b"))
-    links = keep(_confirm(closest, signatures, docs, width, percent), "links")
+    links = keep(copies.unionByName(_confirm(closest, signatures, sets, percent)), "links")
     groups = keep(connected_components(links), "groups")
-    others = _confirm(_apart(pairs, groups), signatures, docs, width, percent)
-    links = keep(links.unionByName(others), "links")
+    links = keep(links.unionByName(_confirm(_apart(pairs, groups), signatures, sets, percent)), "links")
     groups = keep(connected_components(links), "groups")
 
-    placed = members.select("key", "doc_id").join(groups, members.doc_id == groups.node, "left")
-    placed = keep(placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = keep(placed.join(keep(mixed.select("key"), "mixed"), "key"), "apart")
-    left, right = apart.toDF("key", "a", "ca"), apart.toDF("key", "b", "cb")
-    across = left.join(right, (left.key == right.key) & (left.ca < right.cb)).select("a", "b").distinct()
-    more = keep(_confirm(across, signatures, docs, width, percent), "links")
+    placed = members.join(groups, members.doc_id == groups.node, "left")
+    apart = _rivals(placed.select("key", "doc_id", "bounds", F.coalesce("component", "doc_id").alias("component")), "component", percent)
+    left, right = apart.toDF("key", "a", "x", "ca"), apart.toDF("key", "b", "y", "cb")
+    across = left.join(right, (left.key == right.key) & (left.ca < right.cb) & _may_link("x", "y", percent) & _may_link("y", "x", percent))
+    more = keep(_confirm(across.select("a", "b").distinct(), signatures, sets, percent), "links")
     groups = connected_components(links.unionByName(more))
 
     out = signatures.join(groups, signatures.doc_id == groups.node, "left")
