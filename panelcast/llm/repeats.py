@@ -104,7 +104,12 @@ def _repeats_in_bucket(least: int):
         repeats = maximal_repeats(data, bounds, least)
         starts = np.concatenate([np.empty(0, dtype=np.int64), *(r.starts for r in repeats)])
         ends = starts + np.repeat(np.array([r.length for r in repeats], dtype=np.int64), [len(r.starts) for r in repeats])
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
         own = np.searchsorted(bounds, starts, side="right") - 1
+        # Repeats nest and overlap: pass on what they cover together in each context.
+        first = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (starts > np.concatenate([[-1], ends])[: len(starts)]))
+        own, starts, ends = own[first], starts[first], ends[np.append(first[1:], len(ends))[: len(first)] - 1]
         lo = table.column("lo").to_numpy()[own] - bounds[own]
         out = pa.table([*(pa.array(table.column(x).to_numpy()[own]) for x in TEXT_KEY), pa.array(lo + starts), pa.array(lo + ends)], [*TEXT_KEY, "lo", "hi"])
         return out.filter(pa.array(table.column("alone").to_numpy(zero_copy_only=False)[own]))
