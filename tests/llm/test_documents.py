@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -91,7 +92,7 @@ def test_patterns_hold_the_histogram():
 def test_scores_match_word_counts_and_beat_them(spark):
     rows = odd_documents() + [(100 + k, " ".join(w + " after" + w for w in prose(k, 200).split())) for k in range(60)]
     held_out = F.col("doc_id") % 5 == 0
-    got = text_scores.score_texts(documents(spark, rows).withColumn("held_out", held_out), frequent_words=150, symbols=140).collect()
+    got = text_scores.score_texts(documents(spark, rows).withColumn("held_out", held_out), frequent_words=150).collect()
     tokens = [(i, i is not None and i % 5 == 0, [*words(t), b"\n"]) for i, t in rows]
     counts = Counter(w for _, out, own in tokens if not out for w in own)
     n, v = sum(counts.values()), len(counts)
@@ -101,6 +102,19 @@ def test_scores_match_word_counts_and_beat_them(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
+def test_scores_use_the_words_further_back(spark):
+    """Invented texts in which the word before the last settles the next one, and the last word alone doesn't."""
+    pick = random.Random(6)
+    turns = {"red": "stone", "blue": "water"}
+    texts = [" ".join(f"{c} and {turns[c]}" for c in pick.choices(list(turns), k=60)) for _ in range(40)]
+    rows = [*enumerate(texts), (100, "red and stone"), (101, "red and water"), (102, "blue and water"), (103, None)]
+    docs = documents(spark, rows).withColumn("held_out", F.col("doc_id") >= 100)
+    scores = {r.doc_id: r.score for r in text_scores.score_texts(docs).collect()}
+    assert scores[100] > scores[101] + 1 and scores[102] > scores[101] + 1
+    joined = {r.doc_id: r.score for r in text_scores.score_texts(docs, frequent_words=2, frequent_runs=3).collect()}
+    assert joined == pytest.approx(scores)
+
+
 def test_quality_is_learnt_from_positives(spark):
     """Invented labels: texts with signs behind their words are bad."""
     rows = [(k, prose(k, 80) if k % 3 else prose(k, 80).replace(" ", "*** ")) for k in range(400)]
