@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from .textbuffers import LOWER, hash_spans, mix, rows_of, text_blocks, word_span
 WINDOW = 13
 LEAST_WORDS = 6
 LEAST_LITERALS = 7
+LEAST_ALIKE = 0.9
 BLOCK_BYTES = 32 << 20
 
 SIGNS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
@@ -90,6 +92,14 @@ def _windows(template: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def _alike(mine: np.ndarray, theirs: np.ndarray) -> bool:
+    """Whether ``LEAST_ALIKE`` of the slots have the value that most slots with the same value in the item have."""
+    most: dict[int, int] = {}
+    for (value, _), n in Counter(zip(theirs.tolist(), mine.tolist())).items():
+        most[value] = max(most.get(value, 0), n)
+    return sum(most.values()) >= LEAST_ALIKE * len(theirs)
+
+
 class LeakFinder:
     """The templates of a block of benchmark items, ready to be looked up."""
 
@@ -135,21 +145,18 @@ class LeakFinder:
                 times = n[entry[at]]
                 which = np.repeat(first[entry[at]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 at = np.repeat(at, times)
-                good = self._telling(words.value[at[:, None] + np.arange(size)], values[which], slots[which])
-                good[good] = self._consistent(words.value, at[good], items[which[good]], place[which[good]], size)
+                exact = (words.value[at[:, None] + np.arange(size)] == values[which]).all(axis=1)
+                good = exact | ((~slots[which]).sum(axis=1) >= LEAST_LITERALS)
+                good[good] = exact[good] | self._consistent(words.value, at[good], items[which[good]], place[which[good]], size)
                 pairs, count = np.unique(np.stack([row[at[good]] + first_row, items[which[good]]]), axis=1, return_counts=True)
                 out.append(np.concatenate([pairs, count[None]]))
         return np.concatenate(out, axis=1)
 
-    @staticmethod
-    def _telling(mine: np.ndarray, theirs: np.ndarray, slot: np.ndarray) -> np.ndarray:
-        """Whether each window has enough plain words, or else the item's own values in its slots."""
-        return ((~slot).sum(axis=1) >= min(LEAST_LITERALS, slot.shape[1])) | (mine == theirs).all(axis=1)
-
     def _consistent(self, values: np.ndarray, at: np.ndarray, items: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
-        """Whether slots are equal in the text where they are in the item, and different elsewhere.
+        """Whether nearly all slots that are equal in the item are equal in the text too.
 
-        Windows that lie alike in text and item are judged together.
+        Windows that lie alike in text and item are judged together. Slots that
+        differ in the item may happen to be equal in the text.
         """
         stretches: dict[tuple[int, int], list[int]] = {}
         spots = list(zip(items.tolist(), (at - place).tolist()))
@@ -159,9 +166,7 @@ class LeakFinder:
         fine = {}
         for (item, start), (low, high) in stretches.items():
             theirs, slot = (x[low : high + size] for x in self.slots[item])
-            mine = values[start + low : start + high + size][slot].tolist()
-            theirs = theirs[slot].tolist()
-            fine[item, start] = len({*zip(theirs, mine)}) == len({*theirs}) == len({*mine})
+            fine[item, start] = _alike(values[start + low : start + high + size][slot], theirs[slot])
         return np.array([fine[spot] for spot in spots], dtype=bool)
 
 
@@ -182,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts and items are put into template form, with typed slots for numbers,
     names and units. A document holds an item if it has 13 words in a row of
     its template, or all of a shorter item, with slots that are equal where
-    the item's are. Items of under six words are too short to tell.
+    the item's are, or with the item's own words throughout. Items of under six words are too short to tell.
 
     Documents without a match have no row, nor have null and empty texts.
     Repeated rows and null ids are reported like any others. The benchmark is

@@ -153,6 +153,15 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in benchmark_leaks.drop_leaks(docs, benchmark).collect()} == {3, 4, 5, 6, 7}
 
 
+def test_leaks_are_found_when_new_numbers_coincide(spark):
+    """An invented question with equal new numbers, and a copy of a long one with a number that it holds elsewhere."""
+    short = "Last week old Tom bought {} apples and {} pears for his sister at the market near the river."
+    long = f"{short.format(12, 7)} Then she gave some of them to her friends and kept the others in the kitchen until {{}} people came to eat."
+    benchmark = spark.createDataFrame([(1, short.format(12, 7)), (2, long.format(30))], "item_id long, text string")
+    docs = documents(spark, [(1, short.format(9, 9)), (2, long.format(7)), (3, prose(4, 50))])
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0
