@@ -35,11 +35,12 @@ NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
 class Words(NamedTuple):
-    """Words of a block: their template hashes, their own hashes, whether they are slots, and each row's first."""
+    """Words of a block: their template hashes, their own hashes, whether they are slots or begin a sentence, and each row's first."""
 
     template: np.ndarray
     value: np.ndarray
     slot: np.ndarray
+    begins: np.ndarray
     first: np.ndarray
 
 
@@ -68,7 +69,7 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     """
     starts, ends, first = word_spans(data, offsets, SIGNS)
     if not len(starts):
-        return Words(*(np.empty(0, dtype=np.uint64),) * 2, np.empty(0, dtype=bool), first)
+        return Words(*(np.empty(0, dtype=np.uint64),) * 2, *(np.empty(0, dtype=bool),) * 2, first)
     row = rows_of(first)
     count = lambda table: np.concatenate([[0], np.cumsum(table[data])])
     digits, stops = count(DIGITS), count(STOPS)
@@ -82,7 +83,7 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     second = np.minimum(starts + 1, len(data) - 1)
     name = CAPITALS[data[starts]] & (ends - starts > 1) & ~CAPITALS[data[second]] & inside & ~unit
     kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
-    return Words(np.where(kind > 0, kind, value), value, kind > 0, np.searchsorted(row, np.arange(len(offsets))))
+    return Words(np.where(kind > 0, kind, value), value, kind > 0, ~inside, np.searchsorted(row, np.arange(len(offsets))))
 
 
 def _windows(template: np.ndarray, width: int) -> np.ndarray:
@@ -106,6 +107,7 @@ class LeakFinder:
     def __init__(self, texts: list[str]):
         rows: dict[int, list[tuple]] = {}
         self.slots = {}
+        self.whole = {}  # items without a window that tells enough by its plain words
         for _, _, data, offsets in text_blocks(pa.array(texts, pa.string()), 1 << 62):
             words = read_words(data, offsets)
             for item in range(len(texts)):
@@ -114,6 +116,9 @@ class LeakFinder:
                 if size + 1 < LEAST_WORDS:
                     continue
                 self.slots[item] = words.value[own], words.slot[own]
+                plain_words = np.concatenate([[0], np.cumsum(~words.slot[own])])
+                if (plain_words[size:] - plain_words[:-size]).max() < LEAST_LITERALS:
+                    self.whole[item] = words.template[own], words.value[own.start - 1]
                 # A text in one case shows no names, so windows with names are held in plain words too.
                 name = words.template == NAME
                 plain = np.where(name, words.value, words.template)
@@ -132,6 +137,8 @@ class LeakFinder:
             table.add(keys, np.arange(len(keys), dtype=np.int32))
             self.by_size[size] = table, first, n, np.array([r[1] for r in found]), np.stack([r[2] for r in found]), np.stack([r[3] for r in found]), np.array([r[4] for r in found])
 
+        self.is_whole = np.isin(np.arange(len(texts)), list(self.whole))
+
     def find(self, column: pa.Array) -> np.ndarray:
         """Columns ``row, item, windows``: how many windows of an item each row holds."""
         out = [np.empty((3, 0), dtype=np.int64)]
@@ -148,10 +155,22 @@ class LeakFinder:
                 exact = (words.value[at[:, None] + np.arange(size)] == values[which]).all(axis=1)
                 good = exact | ((~slots[which]).sum(axis=1) >= LEAST_LITERALS)
                 good[good] = exact[good] | self._consistent(words.value, at[good], items[which[good]], place[which[good]], size)
+                short = np.flatnonzero(~good & (place[which] == 0) & self.is_whole[items[which]])
+                good[short] = [self._holds_whole(words, row, *spot) for spot in zip(at[short].tolist(), items[which[short]].tolist())]
                 pairs, count = np.unique(np.stack([row[at[good]] + first_row, items[which[good]]]), axis=1, return_counts=True)
                 out.append(np.concatenate([pairs, count[None]]))
         return np.concatenate(out, axis=1)
 
+    def _holds_whole(self, words: Words, row: np.ndarray, at: int, item: int) -> bool:
+        """Whether whole sentences from the word before ``at`` are the item's template, with its first word and like slots."""
+        template, first = self.whole[item]
+        end = at + len(template)
+        if at == 0 or end > len(row) or row[at - 1] != row[end - 1] or words.value[at - 1] != first or not words.begins[at - 1] or not (end == len(row) or words.begins[end]):
+            return False
+        theirs, slot = self.slots[item]
+        mine = words.value[at:end]
+        return bool(((words.template[at:end] == template) | (mine == theirs)).all()) and _alike(mine[slot], theirs[slot])
+
     def _consistent(self, values: np.ndarray, at: np.ndarray, items: np.ndarray, place: np.ndarray, size: int) -> np.ndarray:
         """Whether nearly all slots that are equal in the item are equal in the text too.
 
@@ -187,7 +206,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Texts and items are put into template form, with typed slots for numbers,
     names and units. A document holds an item if it has 13 words in a row of
     its template, or all of a shorter item, with slots that are equal where
-    the item's are, or with the item's own words throughout. Items of under six words are too short to tell.
+    the item's are, or with the item's own words throughout. Of an
+    item with few words between its slots it must hold all, as sentences of
+    their own. Items of under six words are too short to tell.
 
     Documents without a match have no row, nor have null and empty texts.
     Repeated rows and null ids are reported like any others. The benchmark is

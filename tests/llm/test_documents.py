@@ -162,6 +162,15 @@ def test_leaks_are_found_when_new_numbers_coincide(spark):
     assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
 
 
+def test_short_questions_are_found_with_other_numbers(spark):
+    """Invented questions with few words between their numbers."""
+    items = [(1, "What is 15 percent of 240 dollars?"), (2, "Add 3 4 5 and 6 7 8 and 9 10 11 and 12 13 14 and 15 16.")]
+    texts = ["Try this: What is 20 percent of 50 euros? Think.", "what is 20 percent of 50 euros", "So what is 20 percent of 50 euros?", "What is 20 percent of 50 euros worth?", "Which is 20 percent of 50 euros?"]
+    texts += ["Add 9 8 7 and 1 2 3 and 30 4 5 and 6 12 31 and 10 11.", "Add 9 8 7 and 1 2 3 and 30 4 5 and 6 12 31 and 10.", "Yes. So, what is 15 percent of 240 dollars then?"]
+    found = benchmark_leaks.find_leaks(documents(spark, list(enumerate(texts))), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1), (5, 2), (7, 1)}
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.near_duplicates(none).count() == 0
