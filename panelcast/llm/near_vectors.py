@@ -20,6 +20,7 @@ from .storage import keep
 from .tables import read_table
 
 SLACK = 1e-4  # single-precision cosines within this of the limit are checked in double precision
+MOST_CHECKED = 4096
 
 
 def _store(folder: str, **arrays: np.ndarray) -> str:
@@ -65,13 +66,21 @@ def _links(graph: Hnsw, exact: np.ndarray, queries: np.ndarray, least: float, wi
 
 
 def _audited_links(graph: Hnsw, exact: np.ndarray, queries: np.ndarray, least: float, audit: int, target: float) -> tuple[np.ndarray, np.ndarray]:
-    """All links, with beams widened until a brute-force check of ``audit`` queries finds few missing."""
-    width = 16
+    """All links, with beams widened until a brute-force check finds few missing.
+
+    The check takes queries, which come in random order, until ``audit`` of
+    them have links, and averages the share found over these. Where links are
+    so rare that ``MOST_CHECKED`` queries hold fewer, beams start wider.
+    """
+    true = np.empty(0, dtype=np.int64)
+    while len(true) < min(len(queries), MOST_CHECKED) and np.count_nonzero(true) < audit:
+        true = np.append(true, (queries[len(true) : len(true) + 64] @ exact.T >= least).sum(axis=1))
+    linked = np.flatnonzero(true)
+    width = 16 if len(linked) >= audit or len(true) == len(queries) else 128
     while True:
         query, node = _links(graph, exact, queries, least, width)
-        checked = np.linspace(0, len(queries) - 1, min(audit, len(queries))).astype(int)
-        true = sum(int((queries[checked[a : a + 64]] @ exact.T >= least).sum()) for a in range(0, len(checked), 64))
-        if np.isin(query, checked).sum() >= target * true or width >= len(exact):
+        found = np.bincount(query, minlength=len(queries))[linked]
+        if not len(linked) or np.minimum(found / true[linked], 1).mean() >= target or width >= len(exact):
             return query, node
         width *= 4
 

@@ -36,6 +36,32 @@ def test_vector_links_match_brute_force(spark):
     assert next(r for r in got if r.vec_id == 510).component_id == 5
 
 
+class NarrowGraph:
+    """Finds all links with wide beams, but with narrow ones only those of the first ``easy`` nodes."""
+
+    def __init__(self, vectors, easy):
+        self.vectors, self.easy = vectors, easy
+
+    def batch_size(self):
+        return 1024
+
+    def search(self, queries, width):
+        cosines = queries @ self.vectors.T
+        if width < 64:
+            cosines[:, self.easy :] = -2
+        nodes = np.argsort(-cosines, axis=1)[:, :width]
+        return nodes, np.take_along_axis(cosines, nodes, axis=1)
+
+
+def test_lost_links_widen_the_beam():
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    group, lone, others = unit(1 + 0.01 * rng.normal(size=(200, 64))), unit(rng.normal(size=(100, 64))), unit(rng.normal(size=(900, 64)))
+    for vectors, queries, easy, expected in ((np.concatenate([group, lone]), np.concatenate([group, lone])[rng.permutation(300)], 200, 200 * 200 + 100), (lone, np.concatenate([others, lone[:1]]), 0, 1)):
+        query, _ = near_vectors._audited_links(NarrowGraph(vectors, easy), vectors, queries, 0.9, 64, 0.99)
+        assert len(query) == expected
+
+
 def test_url_rules_and_mined_combinations(spark):
     """Invented addresses: those with both 'win' and 'cash' are marked as bad."""
     pick = random.Random(2)
