@@ -35,25 +35,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 15_000):
 
     ``labels`` holds ``doc_id, quality``, 1 for texts known to be good. The
     share of 1 among all labelled ids is the estimated prior. At most
-    ``sample`` trusted positives and as many unlabelled texts, those with the
-    smallest hashes of their ids, take part. A label without a value or
+    ``sample`` trusted positives and as many of all texts, whatever their label,
+    as unlabelled ones take part, those with the smallest hashes of their ids. A label without a value or
     without a text counts for nothing; an id labelled both ways counts as 0.
     """
     labels = labels.where("doc_id is not null and quality is not null").where(~held_out_ids()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     prior = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
     if not prior:
         return None
-    ids = docs.select("doc_id").where("doc_id is not null").where(~held_out_ids()).join(labels, "doc_id", "left").where("quality is null or quality = 1")
-    ids = ids.select("doc_id", F.col("quality").isNotNull().alias("trusted"), F.xxhash64("doc_id").alias("order"))
-    part = lambda trusted: ids.where(F.col("trusted") == trusted).distinct().orderBy("order").limit(sample)
-    chosen = F.broadcast(part(True).unionByName(part(False)).select("doc_id", "trusted"))  # two samples of bounded size
+    ids = docs.select("doc_id").where("doc_id is not null").where(~held_out_ids()).join(labels, "doc_id", "left")
+    part = lambda rows, trusted: rows.select("doc_id", F.lit(trusted).alias("trusted"), F.xxhash64("doc_id").alias("order")).distinct().orderBy("order").limit(sample)
+    chosen = F.broadcast(part(ids.where("quality = 1"), True).unionByName(part(ids, False)).select("doc_id", "trusted"))  # two samples of bounded size
     rows = _features(docs.join(chosen, "doc_id").select("trusted", F.coalesce("text", F.lit("")).alias("text"))).toPandas()
     trusted = rows["trusted"].to_numpy(bool)
     features = np.stack(rows["features"].to_numpy()) if len(rows) else np.empty((0, N_FEATURES), dtype=np.float32)
     if not trusted.any():
         return None
-    unlabelled = features[~trusted] if not trusted.all() else features
-    return positive_unlabelled.fit(features[trusted], unlabelled, prior)
+    return positive_unlabelled.fit(features[trusted], features[~trusted], prior)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, text_column: str = "text", score_column: str = "score") -> DataFrame:

@@ -115,10 +115,11 @@ def test_scores_use_the_words_further_back(spark):
     assert joined == pytest.approx(scores)
 
 
-def test_quality_is_learnt_from_positives(spark):
-    """Invented labels: texts with signs behind their words are bad."""
+@pytest.mark.parametrize("step", [1, 2])
+def test_quality_is_learnt_from_positives(spark, step):
+    """Invented labels of all or half of the texts: those with signs behind their words are bad."""
     rows = [(k, prose(k, 80) if k % 3 else prose(k, 80).replace(" ", "*** ")) for k in range(400)]
-    labels = spark.createDataFrame([(k, int(k % 3 > 0), None) for k in range(0, 400, 2)] + [(None, 1, 0), (3, None, 0)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0), None) for k in range(0, 400, step)] + [(None, 1, 0), (3, None, 0)], "doc_id long, quality int, toxic int")
     scored = quality.score_quality(documents(spark, rows + odd_documents()[-9:]), labels)
     assert scored.count() == 409 and scored.where("score is null or score < 0 or score > 1").count() == 0
     new = scored.where(quality.held_out_ids()).where("doc_id >= 50").collect()
