@@ -28,11 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, and every document without one.
 
-    Of rows that repeat that id, one stays.
+    Different texts that share an id are documents of their own. Of rows that
+    repeat both, one stays; rows without an id all stay.
     """
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.select(*COLUMNS).join(keep(dropped, "dropped"), "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null")).select(*COLUMNS)
+    keyed = docs.where("doc_id is not null").select(*COLUMNS, F.xxhash64("doc_id", "text").alias("row_key"))
+    groups = near_duplicates(keyed, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    members = keep(groups, "groups").join(keyed.select("row_key", "doc_id").distinct(), "row_key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    kept = keyed.join(keep(first, "first_of_copies"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -183,6 +183,15 @@ def test_empty_tables(spark):
     assert benchmark_leaks.find_leaks(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    import corpus_pipeline
+
+    copied, lone, other = prose(1, 80), prose(2, 80), prose(3, 80)
+    rows = [(1, copied), (2, copied), (2, lone), (2, lone), (2, other), (3, other), (None, copied), (4, None)]
+    kept = corpus_pipeline.keep_one_of_copies(spark, documents(spark, rows), "").collect()
+    assert by_text((r.doc_id, r.text) for r in kept) == by_text([(1, copied), (2, lone), (2, other), (None, copied), (4, None)])
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     import corpus_pipeline
 
