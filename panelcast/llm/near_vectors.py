@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import uuid
 from collections.abc import Iterator
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -108,13 +109,13 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
     the smallest id reached over links, and the vector with that id is kept.
 
     Vectors that are null, empty, all zero, or that hold nulls or non-finite
-    numbers link with nothing, nor do those without an id or of another length
-    than that of the smallest id. Equal vectors are searched once. Rows that
+    numbers link with nothing, nor do those without an id. Vectors link only with
+    others of their length. Equal vectors are searched once. Rows that
     repeat an id are vectors of their own, which link if they are near.
 
-    The distinct vectors are dealt by hash to shards of at most about
+    The distinct vectors are dealt by length and hash to shards of at most about
     ``shard_rows``. Each shard gets a graph, every shard's vectors are searched
-    in every graph, and beams widen until a brute-force audit agrees. A task
+    in every graph of their length, and beams widen until a brute-force audit agrees. A task
     passes on link counts and one edge per linked vector, never its pairs.
     """
     vectors = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("v"))
@@ -123,8 +124,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
     keyed = vectors.withColumns({"usable": usable, "k1": F.xxhash64(F.lit(1), "v"), "k2": F.xxhash64(F.lit(2), "v")})
     nodes = keyed.where("usable").groupBy("k1", "k2", "v").agg(F.min("vec_id").alias("id"), F.count("*").alias("members"))
     nodes = keep(nodes, "vectors")
-    n, length = nodes.agg(F.count("*"), F.min_by(F.size("v"), "id")).first()
-    shards = max(shards, -(-n // shard_rows))
+    shards = max(shards, -(-nodes.count() // shard_rows))
     folder = f"{run_dir(vectors.sparkSession, 'llm')}/shards"
 
     def build(table: pa.Table) -> pa.Table:
@@ -136,21 +136,22 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
         graph = Hnsw.build(exact[order].astype(np.float32))
         columns = {x: table.column(x).to_numpy()[order] for x in ("k1", "k2", "id", "members")}
         path = _store(folder, exact=exact[order], **columns, **{f"layer{k}": layer for k, layer in enumerate(graph.layers)})
-        return pa.table({"path": [path]})
+        return pa.table({"length": [exact.shape[1]], "path": [path]})
 
-    dealt = nodes.where(F.size("v") == length).withColumn("shard", F.pmod("k1", F.lit(shards)))
-    files = keep(dealt.groupBy("shard").applyInArrow(build, "path string"), "shards")
-    paths = sorted(row["path"] for row in files.collect())  # one for each shard
+    dealt = nodes.withColumns({"length": F.size("v"), "shard": F.pmod("k1", F.lit(shards))})
+    files = keep(dealt.groupBy("length", "shard").applyInArrow(build, "length long, path string"), "shards")
+    files = sorted((row["length"], row["path"]) for row in files.collect())  # one for each shard
+    pairs = [(a, b) for _, own in groupby(files, lambda x: x[0]) for a, b in product([path for _, path in own], repeat=2)]
     fields = ["k1", "k2", "links", "node", "root"]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell in batch.column("id").to_pylist():
-                index, block = _load(paths[cell // len(paths)]), _load(paths[cell % len(paths)])
+                index, block = (_load(path) for path in pairs[cell])
                 layers = [index[f"layer{k}"] for k in range(len(index) - 5)]
                 graph = Hnsw(index["exact"].astype(np.float32), layers)
                 query, node = _audited_links(graph, index["exact"], block["exact"], least_cosine, audit, target_recall)
-                if cell // len(paths) == cell % len(paths):
+                if pairs[cell][0] == pairs[cell][1]:
                     query, node = query[query != node], node[query != node]
                 linked = np.unique(query)
                 links = np.bincount(query, index["members"][node], len(block["id"])).astype(np.int64)[linked]
@@ -158,8 +159,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
                 ends, roots = _roots(block["id"][query], index["id"][node])
                 yield pa.RecordBatch.from_arrays([*[pa.nulls(len(ends), pa.int64())] * 3, pa.array(ends), pa.array(roots)], fields)
 
-    cells = max(len(paths) ** 2, 1)
-    grid = vectors.sparkSession.range(0, len(paths) ** 2, 1, cells)
+    grid = vectors.sparkSession.range(0, len(pairs), 1, max(len(pairs), 1))
     found = keep(grid.mapInArrow(search, ", ".join(f"{x} long" for x in fields)), "found")
     groups = connected_components(found.where("node is not null").select("node", "root"))
     links = found.where("k1 is not null").groupBy("k1", "k2").agg(F.sum("links").alias("links"))

@@ -62,6 +62,12 @@ def test_lost_links_widen_the_beam():
         assert len(query) == expected
 
 
+def test_vectors_of_several_lengths_link_within_each(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 2.0, 3.1]), (5, [1.0])]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), shards=2).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (1, 0), 1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (1, 0), 5: (0, 5)}
+
+
 def test_url_rules_and_mined_combinations(spark):
     """Invented addresses: those with both 'win' and 'cash' are marked as bad."""
     pick = random.Random(2)
