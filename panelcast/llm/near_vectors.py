@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-import uuid
 from collections.abc import Iterator
 from itertools import groupby, product
 
@@ -13,34 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import run_dir
-from panelcast.sources.versioned import filesystem
 
 from .components import connected_components
 from .hnsw import Hnsw
-from .storage import keep
+from .storage import keep, load_arrays, store_arrays
 from .tables import read_table
 
 SLACK = 1e-4  # single-precision cosines within this of the limit are checked in double precision
 MOST_CHECKED = 4096
 
 
-def _store(folder: str, **arrays: np.ndarray) -> str:
-    store, base = filesystem(folder)
-    store.create_dir(base, recursive=True)
-    name = f"shard-{uuid.uuid4().hex}.npz"
-    held = io.BytesIO()
-    np.savez(held, **arrays)
-    with store.open_output_stream(f"{base}/{name}", compression=None) as out:
-        out.write(held.getbuffer())
-    return f"{folder}/{name}"
-
-
-def _load(path: str) -> dict[str, np.ndarray]:
-    store, at = filesystem(path)
-    with store.open_input_stream(at, compression=None) as stream:
-        return dict(np.load(io.BytesIO(stream.read())))
-
-
 def _links(graph: Hnsw, exact: np.ndarray, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, node) with a double-precision cosine of at least ``least``.
 
@@ -135,7 +115,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
         order = np.lexsort((table.column("k2").to_numpy(), keys))  # by hash, so in random order
         graph = Hnsw.build(exact[order].astype(np.float32))
         columns = {x: table.column(x).to_numpy()[order] for x in ("k1", "k2", "id", "members")}
-        path = _store(folder, exact=exact[order], **columns, **{f"layer{k}": layer for k, layer in enumerate(graph.layers)})
+        path = store_arrays(folder, exact=exact[order], **columns, **{f"layer{k}": layer for k, layer in enumerate(graph.layers)})
         return pa.table({"length": [exact.shape[1]], "path": [path]})
 
     dealt = nodes.withColumns({"length": F.size("v"), "shard": F.pmod("k1", F.lit(shards))})
@@ -147,7 +127,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, shards: int = 8,
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell in batch.column("id").to_pylist():
-                index, block = (_load(path) for path in pairs[cell])
+                index, block = (load_arrays(path) for path in pairs[cell])
                 layers = [index[f"layer{k}"] for k in range(len(index) - 5)]
                 graph = Hnsw(index["exact"].astype(np.float32), layers)
                 query, node = _audited_links(graph, index["exact"], block["exact"], least_cosine, audit, target_recall)

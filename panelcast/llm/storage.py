@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import io
+import uuid
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from panelcast.session import run_dir
+from panelcast.sources.versioned import filesystem
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -18,3 +25,34 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(df.sparkSession, 'llm')}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_arrays(folder: str, **arrays: np.ndarray) -> str:
+    """Write arrays to a new file in the shared ``folder``, from within a task."""
+    store, base = filesystem(folder)
+    store.create_dir(base, recursive=True)
+    name = f"arrays-{uuid.uuid4().hex}.npz"
+    held = io.BytesIO()
+    np.savez(held, **arrays)
+    with store.open_output_stream(f"{base}/{name}", compression=None) as out:
+        out.write(held.getbuffer())
+    return f"{folder}/{name}"
+
+
+def load_arrays(path: str) -> dict[str, np.ndarray]:
+    store, at = filesystem(path)
+    with store.open_input_stream(at, compression=None) as stream:
+        return dict(np.load(io.BytesIO(stream.read())))
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, parts: int = 64) -> DataFrame:
+    """The first ``count`` rows of each group, with their ``rank`` from 1.
+
+    A group is first cut down in ``parts`` pieces, so that no task sorts all of
+    a hot one. ``order`` must leave no ties but between equal rows.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    piece = Window.partitionBy(*keys, "_part").orderBy(*order)
+    rows = rows.withColumn("_part", part).withColumn("rank", F.row_number().over(piece)).where(F.col("rank") <= count)
+    whole = Window.partitionBy(*keys).orderBy(*order)
+    return rows.drop("_part").withColumn("rank", F.row_number().over(whole)).where(F.col("rank") <= count)

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+PRIME = (1 << 31) - 1
 SLICE_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 20
 
@@ -111,6 +112,37 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return out
 
 
+@lru_cache(maxsize=1)
+def _residues(log2_length: int) -> tuple[np.ndarray, np.ndarray]:
+    out = []
+    for base in (BASE % PRIME, pow(BASE, -1, PRIME)):
+        steps = np.ones(1 << log2_length, dtype=np.uint64)
+        for k in range(log2_length):
+            steps[1 << k : 2 << k] = steps[: 1 << k] * np.uint64(pow(base, 1 << k, PRIME)) % np.uint64(PRIME)
+        out.append(steps)
+    return out[0], out[1]
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like :func:`hash_spans`, for words that someone may have chosen to collide.
+
+    Sums modulo a power of two agree on some regular words, whatever the base.
+    A second sum modulo a prime tells those apart.
+    """
+    out = hash_spans(data, starts, ends)
+    at = 0
+    while at < len(starts):
+        stop = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
+        low, high = starts[at], ends[stop - 1]
+        power, inverse = _residues(max(SLICE_BYTES * 2, int(high - low) + 1).bit_length())
+        sums = np.zeros(high - low + 1, dtype=np.uint64)
+        np.cumsum((data[low:high].astype(np.uint64) + np.uint64(1)) * power[: high - low], out=sums[1:])
+        own = (sums[ends[at:stop] - low] - sums[starts[at:stop] - low]) % np.uint64(PRIME)
+        out[at:stop] += own * inverse[starts[at:stop] - low] % np.uint64(PRIME) * np.uint64(BASE)
+        at = stop
+    return out
+
+
 def rows_of(first_word: np.ndarray) -> np.ndarray:
     """The row of each word, from :func:`word_spans`' third array."""
     return np.repeat(np.arange(len(first_word) - 1), np.diff(first_word))
