@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .pretokens import worker_cache
+from .pretokens import release_worker_cache, worker_cache
 from .storage import keep
 from .tables import read_table
 from .textbuffers import text_blocks
@@ -101,6 +101,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_i
             numbers = np.array(pieces, dtype=np.int64).reshape(-1, 6)
             ids_of = batch.column("doc_id").take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([ids_of, *(pa.array(numbers[:, k]) for k in range(6))], names)
+        del cache
+        release_worker_cache()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     pieces = keep(docs.mapInArrow(cut, f"doc_id {kind}, " + ", ".join(f"{x} long" for x in names[1:])), "pieces")

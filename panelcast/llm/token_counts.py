@@ -15,7 +15,7 @@ from .hashtable import HashTable
 from .pretokens import PreTokenCache, worker_cache
 from .storage import keep
 from .tables import read_table
-from .textbuffers import hash_spans, text_blocks
+from .textbuffers import hash_words, text_blocks
 
 SUMMARY = "units array<binary>, counts array<long>"
 
@@ -40,7 +40,7 @@ def frequent_pretokens(docs: DataFrame, tokenizer_path: str, top: int) -> list[b
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 starts, ends, _ = cache.spans(data, offsets)
-                new, first, n = np.unique(hash_spans(data, starts, ends), return_index=True, return_counts=True)
+                new, first, n = np.unique(hash_words(data, starts, ends), return_index=True, return_counts=True)
                 often = (n > 1) & (ends[first] - starts[first] <= 64)
                 new, first, n = new[often], first[often], n[often]
                 hashes, place = np.unique(np.concatenate([hashes, new]), return_inverse=True)
@@ -83,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, table_e
     units = frequent_pretokens(docs, tokenizer_path, table_entries)
     data = np.frombuffer(b"".join(units), dtype=np.uint8)
     ends = np.cumsum([len(u) for u in units], dtype=np.int64)
-    hashes = hash_spans(data, np.concatenate([[0], ends])[:-1].astype(np.int64), ends)
+    hashes = hash_words(data, np.concatenate([[0], ends])[:-1].astype(np.int64), ends)
     cache = PreTokenCache(tokenizer_path)
     lengths = cache.lengths(cache.entries(data, np.concatenate([[0], ends])[:-1].astype(np.int64), ends, hashes))
     table = HashTable()
@@ -98,7 +98,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, table_e
             n_bytes, n_tokens = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for _, _, data, offsets in text_blocks(batch.column("text")):
                 starts, ends, first = cache.spans(data, offsets)
-                hashes = hash_spans(data, starts, ends)
+                hashes = hash_words(data, starts, ends)
                 lengths = frequent.find(hashes)
                 rare = np.flatnonzero(lengths < 0)
                 lengths[rare] = cache.lengths(cache.entries(data, starts[rare], ends[rare], hashes[rare]))

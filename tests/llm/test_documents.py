@@ -7,11 +7,12 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelcast.llm import benchmark_leaks, near_duplicates, packing, quality, repeats, text_scores, token_counts
+from panelcast.llm import benchmark_leaks, near_duplicates, packing, pretokens, quality, repeats, text_scores, token_counts
 from tests.llm.samples import documents, odd_documents, prose
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -197,3 +198,17 @@ def test_pipeline_on_odd_documents(spark, odd_dir):
 
     packed = corpus_pipeline.run(spark, odd_dir)
     assert packed.count() > 0 and packed.where("length < 1 or length > 2048").count() == 0
+
+
+def test_full_caches_give_the_tokenizers_own_ids(monkeypatch):
+    """Texts hold two words of a regular pattern that simple hashes confuse, and more pre-tokens than the cache keeps."""
+    monkeypatch.setattr(pretokens, "CACHE_ENTRIES", 64)
+    a, b = "a", "b"
+    for _ in range(11):
+        a, b = a + b, b + a
+    texts = [f"{a} {b}", b, "", " ", *(prose(k, 300) for k in range(6)), prose(0, 300), *(t for _, t in odd_documents() if t)]
+    cache, tokenizer = pretokens.PreTokenCache(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    for text in texts:
+        data = np.frombuffer(text.encode(), dtype=np.uint8)
+        ids, _ = cache.token_ids(data, np.array([0, len(data)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
