@@ -57,8 +57,12 @@ def rejection_reason(ds_raw, region, text) -> F.Column:
 
 
 def candidates(sheets: DataFrame) -> DataFrame:
-    """Long candidates with ds, parsed price and rejection reason."""
-    cells = unpivot_cells(sheets)
+    """Candidates of wide sheet rows."""
+    return judged_cells(unpivot_cells(sheets))
+
+
+def judged_cells(cells: DataFrame) -> DataFrame:
+    """Long cells with their day, parsed price and rejection reason."""
     return cells.select(
         "*",
         sheet_day(F.col("ds_raw")).alias("ds"),

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 EXCEL_EPOCH = dt.datetime(1899, 12, 30)
+LAST_SERIAL = 2958465.99  # the evening of 9999-12-31
 
 SCAN = T.StructType([
     T.StructField("path", T.StringType()),
@@ -121,8 +122,9 @@ def date_cell(text: F.Column) -> F.Column:
 def serial_to_timestamp(text: F.Column) -> F.Column:
     """Excel serial day number (text) to a wall-clock timestamp, rounded to
     the millisecond, the precision a day fraction in a double (and Excel
-    itself) carries."""
-    millis = F.round(text.try_cast("double") * F.lit(86400.0 * 1e3)).cast("long")
+    itself) carries. NULL for text that is no day number of the years 1900 to 9999."""
+    days = text.try_cast("double")
+    millis = F.round(F.when(days.between(0.0, LAST_SERIAL), days) * F.lit(86400.0 * 1e3)).cast("long")
     return F.timestamp_add("MILLISECOND", millis, F.lit(EXCEL_EPOCH).cast("timestamp_ntz"))
 
 
@@ -136,3 +138,17 @@ def sheet_rows(scanned: DataFrame, items: Sequence[str], region_col: str = "regi
         date_cell(F.col("cells")[date_col]).alias("ds_raw"),
         *[F.col("cells")[c].alias(c) for c in items],
     )
+
+
+def sheet_cells(scanned: DataFrame, region_col: str = "region", date_col: str = "date") -> DataFrame:
+    """One row per filled item cell, with its positions, region and date.
+
+    Every column but those of region and date is an item, so items that a
+    workbook introduces come through under their own headers, and sheets of
+    one upload may differ in their columns.
+    """
+    items = F.map_filter("cells", lambda name, _: ~name.isin(region_col, date_col))
+    return scanned.select(
+        F.col("path").alias("file_name"), "sheet_name", "sheet_idx", "row_idx",
+        F.col("cells")[region_col].alias("region"), date_cell(F.col("cells")[date_col]).alias("ds_raw"),
+        F.explode(items).alias("item", "price_text"))
