@@ -93,6 +93,15 @@ def all_series(panel: DataFrame, label: str = NATIONAL) -> DataFrame:
     return fill_daily(all_observations(panel, label))
 
 
+def requested_series(panel: DataFrame, pairs: DataFrame, label: str = NATIONAL) -> DataFrame:
+    """Filled series of the (item, region) in ``pairs``: national ones as the
+    mean over reporting regions, others as the exact region."""
+    pairs = pairs.select("item", "region").distinct()
+    regional = panel.join(pairs.where(F.col("region") != F.lit(label)), ["item", "region"], "left_semi")
+    national = panel.join(pairs.where(F.col("region") == F.lit(label)).select("item"), "item", "left_semi")
+    return regional_series(regional).unionByName(national_series(national, label))
+
+
 def with_position(series: DataFrame, keys=KEYS) -> DataFrame:
     """Adds ``i`` (0-based row index by ds), ``n`` (rows) and ``rn_desc``
     (1 for the last row) per series."""

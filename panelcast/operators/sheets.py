@@ -94,19 +94,22 @@ def write_order_of_sheet() -> F.Column:
                     F.col("sheet_idx").alias("b"), F.col("row_idx").alias("c"))
 
 
-def merge_into_store(valid_store: DataFrame, cands: DataFrame) -> DataFrame:
+def merge_into_store(valid_store: DataFrame, cands: DataFrame, keep_order: bool = False) -> DataFrame:
     """Last write wins per (ds, region, item) across store and sheets.
 
     Both inputs must already be valid-only, so an invalid newer value never
     replaces a valid older one. Sheet cells beat stored rows; among sheets
     the greater (batch_no, sheet_idx, row_idx) wins; among stored rows the
     greater row_no. One aggregation with map-side combining does it all.
+    With ``keep_order``, the column ``written`` tells when a price was written.
     """
     store_side = valid_store.select("ds", "region", "item", "price", write_order_of_store().alias("_order"))
     sheet_side = cands.where(F.col("reason").isNull()).select(
         "ds", "region", "item", "price", write_order_of_sheet().alias("_order"))
     both = store_side.unionByName(sheet_side)
-    return latest_per_key(both, ("ds", "region", "item"), ["_order"], ["price"])
+    if keep_order:
+        both = both.withColumn("written", F.col("_order"))
+    return latest_per_key(both, ("ds", "region", "item"), ["_order"], ["price", "written"] if keep_order else ["price"])
 
 
 def revisions(old_panel: DataFrame, winners: DataFrame) -> DataFrame:

@@ -174,14 +174,7 @@ def auto_model_selection_national(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _requested_series(spark, root, reqs: DataFrame) -> DataFrame:
-    """Filled series of the (item, region) pairs in ``reqs``: national as
-    the mean over reporting regions, others as the exact region."""
-    pnl = inputs.panel(spark, root)
-    pairs = reqs.select("item", "region").distinct()
-    reg = series.regional_series(pnl.join(pairs.where(F.col("region") != F.lit(NATIONAL)), ["item", "region"], "left_semi"))
-    nat_items = pairs.where(F.col("region") == F.lit(NATIONAL)).select("item")
-    nat = series.national_series(pnl.join(nat_items, "item", "left_semi"))
-    return reg.unionByName(nat)
+    return series.requested_series(inputs.panel(spark, root), reqs)
 
 
 def _valid_requests(spark, root) -> DataFrame:
@@ -263,7 +256,7 @@ def direct_multistep_forecast(spark: SparkSession, root: str, horizon: int = HOR
                      F.col("n").alias("n_train"))
 
 
-def regional_price_index(panel: DataFrame) -> DataFrame:
+def cost_pressure(panel: DataFrame) -> DataFrame:
     """Outside-driver stand-in derived from the prices themselves: per
     (region, ds), the mean over reported items of price / the item's
     long-run mean price. It moves with region-wide cost pressure (fuel,
@@ -322,4 +315,4 @@ def external_regressor_forecast(spark: SparkSession, root: str, horizon: int = 3
     :func:`driver_regression_forecast` instead."""
     pnl = inputs.panel(spark, root)
     reg = series.min_history(series.regional_series(pnl), MIN_ROWS)
-    return driver_regression_forecast(reg, regional_price_index(pnl), horizon)
+    return driver_regression_forecast(reg, cost_pressure(pnl), horizon)

@@ -86,6 +86,22 @@ FORECAST_REQUESTS = T.StructType([
     T.StructField("horizon", T.IntegerType()),
 ])
 
+EXTERNAL_DRIVERS = T.StructType([
+    T.StructField("ds", T.DateType(), False),
+    T.StructField("region", T.StringType(), False),
+    T.StructField("driver", T.StringType(), False),
+    T.StructField("value", T.DoubleType()),
+])
+
+RUN_STATUS = T.StructType([
+    T.StructField("status_no", T.LongType(), False),
+    T.StructField("run_id", T.LongType(), False),
+    T.StructField("item", T.StringType(), False),
+    T.StructField("region", T.StringType(), False),
+    T.StructField("status", T.StringType(), False),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
     "price_store": PRICE_STORE,
     "price_sheets": PRICE_SHEETS,
@@ -95,6 +111,8 @@ TABLES = {
     "forecast_store": FORECAST_STORE,
     "run_manifests": RUN_MANIFESTS,
     "forecast_requests": FORECAST_REQUESTS,
+    "external_drivers": EXTERNAL_DRIVERS,
+    "forecast_status": RUN_STATUS,
 }
 
 # A forecast as every forecaster returns it, before store columns are added.

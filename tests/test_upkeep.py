@@ -28,13 +28,13 @@ def test_dates_as_serials_and_as_text(spark):
     assert [r.d for r in rows] == [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1), None]
 
 
-def test_every_event_has_the_same_38_regressors(spark):
+def test_an_event_has_a_regressor_for_each_day_of_its_window(spark):
     day = dt.date(2024, 3, 1)
     days = spark.range(120).select(F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("ds"))
     calendar = spark.createDataFrame([("feast", day, -10, 3)], "event string, event_ds date, lower_window int, upper_window int")
     holidays = spark.createDataFrame([], "holiday string, ds date")
     found = forecasting.day_regressors(days, calendar, holidays).select(F.explode("regs")).distinct().count()
-    assert found == 38
+    assert found == 14
 
 
 def test_replacement_changes_only_the_manifests_counts(spark, sf001, tmp_path):
