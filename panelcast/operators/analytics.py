@@ -126,14 +126,17 @@ def canonical_order(panel: DataFrame) -> DataFrame:
     """Global index in (item, region, ds) order plus per-series position.
 
     A global ``row_number`` would pull the whole table into one task. Instead
-    each series' starting offset is a running sum over the per-series counts
-    (one row per series), joined back and added to the in-series position.
+    each row adds up the rows of earlier items, those of its item's earlier
+    regions, and its position in the series. The items' totals, one number for
+    each, reach every task; regions are numbered within their item.
     """
     w = Window.partitionBy("item", "region").orderBy("ds")
     pos = panel.withColumn("series_pos", F.row_number().over(w) - 1)
     counts = panel.groupBy("item", "region").agg(F.count(F.lit(1)).alias("_cnt"))
-    run = Window.orderBy("item", "region").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("item", "region", F.coalesce(F.sum("_cnt").over(run), F.lit(0)).alias("_off"))
+    totals = counts.groupBy("item").agg(F.sum("_cnt").alias("_cnt")).agg(F.collect_list(F.struct("item", "_cnt"))).scalar()
+    earlier = F.aggregate(F.filter("_totals", lambda t: t["item"] < F.col("item")), F.lit(0).cast("long"), lambda n, t: n + t["_cnt"])
+    run = Window.partitionBy("item").orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_totals", totals).select("item", "region", (earlier + F.coalesce(F.sum("_cnt").over(run), F.lit(0))).alias("_off"))
     return pos.join(offsets, ["item", "region"]).select(
         "item", "region", "ds", "price",
         (F.col("_off") + F.col("series_pos")).cast("long").alias("idx"),
@@ -187,12 +190,15 @@ def seasonal_decompose(series: DataFrame, period: int = 365, keys=("item",)) ->
     With n rows, p = min(period, n // 2); trend_i is the mean of y over rows
     i - p//2 .. i + (p-1)//2, NULL unless all exist. The frame width varies
     by series, which a window frame cannot express, so each series is held
-    as one ordered array (bounded by its day span) and the moving sums run
-    as higher-order functions JVM-side. The seasonal step is a plain window:
+    as one ordered array (bounded by its day span) of running sums, and a
+    moving sum is the difference of two: a row costs the same whatever the
+    period. The seasonal step is a plain window:
     raw = mean of (y - trend) per phase i mod p (0 if none), minus the mean
     of raw over all n rows.
     """
-    arr = series.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("_a"))
+    so_far = F.sum("y").over(Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, 0))
+    arr = series.select(*keys, "ds", "y", so_far.alias("sum")).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("ds", "y", "sum"))).alias("_a"))
     n = F.size("_a")
     p = F.least(F.lit(period), F.floor(n / 2).cast("int"))
     arr = arr.select(*keys, "_a", n.alias("_n"), p.alias("_p"))
@@ -201,7 +207,7 @@ def seasonal_decompose(series: DataFrame, period: int = 365, keys=("item",)) ->
         F.expr("""
             transform(_a, (s, i) -> CASE
                 WHEN _p >= 1 AND i - div(_p, 2) >= 0 AND i + div(_p - 1, 2) < _n
-                THEN aggregate(slice(_a, i - div(_p, 2) + 1, _p), 0D, (acc, e) -> acc + e.y) / _p
+                THEN (get(_a, i + CAST(div(_p - 1, 2) AS INT)).sum - coalesce(get(_a, i - CAST(div(_p, 2) AS INT) - 1).sum, 0D)) / _p
             END)""").alias("_t"),
     )
     rows = arr.select(*keys, "_n", "_p", F.posexplode(F.arrays_zip("_a", "_t")).alias("i", "_z")).select(

@@ -80,7 +80,8 @@ def is_complete(path: str) -> bool:
     return fs.get_file_info(f"{base}/{SUCCESS}").type == pafs.FileType.File
 
 
-def has_subfolders(path: str) -> bool:
+def subfolders(path: str) -> list[str]:
+    """Names of the folders in ``path``, in order; none if it doesn't exist."""
     fs, base = _fs(path)
     infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    return any(i.type == pafs.FileType.Directory for i in infos)
+    return sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory)

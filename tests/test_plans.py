@@ -3,6 +3,8 @@ filters into the Parquet scan and read only the columns they need."""
 
 import pytest
 
+from panelcast.operators import requests
+from panelcast.sources.tables import read_table
 from tests.jobs import find_job
 
 JVM_ONLY = [
@@ -37,3 +39,15 @@ def test_projection_is_pruned(spark, sf001):
 def test_fits_run_in_grouped_map(spark, sf001):
     plan = physical_plan(find_job("forecast_gbt_depthwise")(spark, sf001))
     assert "FlatMapGroupsInPandas" in plan
+
+
+def test_only_requested_series_are_read(spark, sf001):
+    reqs = spark.createDataFrame([(1, "rice_medium", "National", 3)], "request_id long, item string, region string, horizon int")
+    plan = physical_plan(requests.lookup(reqs, read_table(spark, sf001, "forecast_store")))
+    assert "EqualTo(item,rice_medium)" in plan and "EqualTo(region,National)" in plan
+
+
+def test_the_order_of_the_table_needs_no_single_task(spark, sf001):
+    plan = physical_plan(find_job("canonical_price_order")(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Exchange SinglePartition" in line]
+    assert "Window" in plan and len(windows) <= 1  # the items' totals alone

@@ -103,3 +103,24 @@ def test_incomplete_version_is_ignored(spark, tmp_path):
     assert versioned.current_version(root) == first
     second = versioned.publish(df.where(F.col("id") > 2), root)
     assert versioned.current_version(root) == second
+
+
+def test_a_compacted_change_log_gives_the_same_store(spark, tmp_path):
+    land, out, ck = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ck")
+    land.mkdir()
+    base = spark.createDataFrame([(1, dt.date(2022, 3, 1), "A", "rice_medium", 100.0)], "row_no long, ds date, region string, item string, price double")
+
+    def run(name, rows):
+        sheet_file(land / name, rows)
+        sheet_ingest.start(spark, str(land), base, out, ck, files_per_batch=1).awaitTermination()
+
+    def store():
+        return {(r.ds, r.region): r.price for r in sheet_ingest.current_store(base, sheet_ingest.read_changes(spark, out)).collect()}
+
+    run("b1.parquet", [(1, 1, "A", "2022-03-01", "150"), (1, 2, "B", "2022-03-01", "7")])
+    run("b3.parquet", [(3, 1, "A", "2022-03-01", "160")])
+    before, files = store(), len(sheet_ingest.read_changes(spark, out).inputFiles())
+    sheet_ingest.compact_changes(spark, out)
+    assert store() == before and len(sheet_ingest.read_changes(spark, out).inputFiles()) < files
+    run("b2.parquet", [(2, 1, "A", "2022-03-01", "155"), (2, 2, "B", "2022-03-01", "8")])
+    assert store() == before | {(dt.date(2022, 3, 1), "B"): 8.0}
