@@ -87,6 +87,23 @@ def _rivals(keys: DataFrame, group: str, percent: int) -> DataFrame:
     return keys
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shared shingles that come first in each set, with rarer ones before common ones.
+
+    ``rest`` counts the set's shingles from there on. The first one that two
+    sets share thus bounds their overlap, and sets that are similar enough
+    share one within the rows returned. Shingles of one set alone come before
+    all others, so they need no row. The texts of an id count one by one.
+    """
+    each = sets.select("doc_id", F.xxhash64("shingles").alias("part"), F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    each = keep(each, "shingles")
+    shared = keep(each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    ranked = each.join(shared, "shingle").groupBy("doc_id", "part", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("ranked"))
+    first = ranked.select("doc_id", "size", F.size("ranked").alias("all"), F.posexplode("ranked").alias("at", "one"))
+    first = first.select("doc_id", "size", F.col("one.shingle").alias("shingle"), (F.col("all") - F.col("at")).alias("rest"))
+    return first.where(F.col("rest") * 100 >= F.col("size") * percent)
+
+
 def _confirm(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough.
 
@@ -128,6 +145,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
     a key across two components are compared, so no link is lost. Shingles that
     no other document has bound every similarity of a document from above;
     whatever can't reach the limit under a key is left out of its comparisons.
+    So are pairs whose rarest shingles differ too much: copies of one text that
+    were each changed a lot share only its common shingles.
 
     A null or wordless text has no shingles and is linked with nothing. Rows
     that share an id count as one document; a row without an id is kept and
@@ -158,8 +177,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_colum
 
     placed = members.join(groups, members.doc_id == groups.node, "left")
     apart = _rivals(placed.select("key", "doc_id", "bounds", F.coalesce("component", "doc_id").alias("component")), "component", percent)
-    left, right = apart.toDF("key", "a", "x", "ca"), apart.toDF("key", "b", "y", "cb")
-    across = left.join(right, (left.key == right.key) & (left.ca < right.cb) & _may_link("x", "y", percent) & _may_link("y", "x", percent))
+    apart = keep(apart.groupBy("doc_id", "component").agg(F.collect_set("key").alias("keys")), "apart")
+    rare = keep(_rare_shingles(sets.join(apart.select("doc_id"), "doc_id", "left_semi"), percent).join(apart, "doc_id"), "rare")
+    left, right = (rare.select(*[F.col(c).alias(f"{c}_{x}") for c in rare.columns], F.col("doc_id").alias(x)) for x in ("a", "b"))
+    enough = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    across = left.join(right, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("component_a") < F.col("component_b")) & enough & F.arrays_overlap("keys_a", "keys_b"))
     more = keep(_confirm(across.select("a", "b").distinct(), signatures, sets, percent), "links")
     groups = connected_components(links.unionByName(more))
 

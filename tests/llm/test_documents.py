@@ -31,20 +31,41 @@ def shingles(text, width):
     return {tuple(own[k : k + width]) for k in range(len(own) - width + 1)} or ({tuple(own)} if own else set())
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_near_duplicates_match_brute_force(spark, width):
-    rows = odd_documents()
+def copy_groups(rows, width):
+    """Each row's id, set size and component, from comparing all pairs."""
     sets, root = [(i, shingles(t, width)) for i, t in rows], {i: i for i, _ in rows}
+    near = [(i, j) for i, a in sets for j, b in sets if None not in (i, j) and a and b and 100 * len(a & b) >= 80 * len(a | b)]
     for _ in rows:
-        for i, a in sets:
-            for j, b in sets:
-                if None not in (i, j) and a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+        before = dict(root)
+        for i, j in near:
+            root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    return by_text((i, len(s), root[i]) for i, s in sets)
+
+
+@pytest.mark.parametrize("width", [4, 5])
+def test_near_duplicates_match_brute_force(spark, width):
     got = near_duplicates.near_duplicates(documents(spark), width).collect()
-    assert by_text((r.doc_id, r.n_shingles, r.component_id) for r in got) == by_text((i, len(s), root[i]) for i, s in sets)
+    assert by_text((r.doc_id, r.n_shingles, r.component_id) for r in got) == copy_groups(odd_documents(), width)
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in got)
 
 
+def test_copies_with_shared_edits_match_brute_force(spark):
+    """Copies of one text around the limit: many share edits, few are near enough."""
+    rng, base = random.Random(8), prose(4, 120).split(" ")
+    rows = []
+    for k in range(240):
+        text = list(base)
+        for at in rng.sample(range(0, 120, 6), rng.randint(1, 6)):
+            text[at] = rng.choice(["red", "blue"])
+        rows.append((k, " ".join(text)))
+    want = copy_groups(rows, 4)
+    assert 10 < len({component for *_, component in want}) < 230
+    got = near_duplicates.near_duplicates(documents(spark, rows), 4).collect()
+    assert by_text((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
+
+
 def test_links_across_two_leaders_are_found(spark):
     """A chain in which neighbours are near but the ends aren't."""
     stream = prose(3, 400).split(" ")
