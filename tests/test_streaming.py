@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from panelcast.operators import cleaning, sheets
+from panelcast.plans import streams
 from panelcast.schemas import ITEM_COLUMNS, PRICE_SHEETS
 from panelcast.sources import versioned
 from panelcast.streaming import request_stream, sheet_ingest
@@ -124,3 +125,11 @@ def test_a_compacted_change_log_gives_the_same_store(spark, tmp_path):
     assert store() == before and len(sheet_ingest.read_changes(spark, out).inputFiles()) < files
     run("b2.parquet", [(2, 1, "A", "2022-03-01", "155"), (2, 2, "B", "2022-03-01", "8")])
     assert store() == before | {(dt.date(2022, 3, 1), "B"): 8.0}
+
+
+def test_streams_read_a_table_of_several_files(spark, tmp_path, sf001):
+    for name in ("forecast_requests", "forecast_store", "price_store", "price_sheets"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.forecast_request_stream, streams.ingest_sheet_stream):
+        want, got = (sorted(map(tuple, job(spark, root).collect())) for root in (sf001, str(tmp_path)))
+        assert want and got == want
