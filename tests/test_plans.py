@@ -51,3 +51,8 @@ def test_the_order_of_the_table_needs_no_single_task(spark, sf001):
     plan = physical_plan(find_job("canonical_price_order")(spark, sf001))
     windows = [line for line in plan.splitlines() if "Exchange SinglePartition" in line]
     assert "Window" in plan and len(windows) <= 1  # the items' totals alone
+
+
+def test_the_steps_of_requests_are_not_broadcast(spark, sf001):
+    plan = physical_plan(find_job("forecast_lookup")(spark, sf001))
+    assert any("SortMergeJoin" in line and "step" in line for line in plan.splitlines())
