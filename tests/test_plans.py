@@ -53,6 +53,11 @@ def test_the_order_of_the_table_needs_no_single_task(spark, sf001):
     assert "Window" in plan and len(windows) <= 1  # the items' totals alone
 
 
+def test_a_filled_series_takes_one_shuffle(spark, sf001):
+    plan = physical_plan(find_job("regional_series_filled")(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+
+
 def test_the_steps_of_requests_are_not_broadcast(spark, sf001):
     plan = physical_plan(find_job("forecast_lookup")(spark, sf001))
     assert any("SortMergeJoin" in line and "step" in line for line in plan.splitlines())
