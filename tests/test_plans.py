@@ -61,3 +61,8 @@ def test_a_filled_series_takes_one_shuffle(spark, sf001):
 def test_the_steps_of_requests_are_not_broadcast(spark, sf001):
     plan = physical_plan(find_job("forecast_lookup")(spark, sf001))
     assert any("SortMergeJoin" in line and "step" in line for line in plan.splitlines())
+
+
+def test_a_forecaster_reads_each_series_once(spark, sf001):
+    plan = physical_plan(find_job("custom_forecaster_apply")(spark, sf001))
+    assert plan.count("Union") == 1  # of the regional and the national series
