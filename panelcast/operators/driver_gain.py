@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import KEYS
-from panelcast.operators.series import min_history
 
 DRIVERS = ("rainfall_mm", "fuel_price", "usd_rate")
 MEMORY_DAYS = 365  # a day this old counts half in the fit
@@ -36,16 +35,17 @@ def event_closeness(calendar: DataFrame) -> DataFrame:
     return per_event.groupBy("ds").agg(F.map_from_entries(F.collect_list(F.struct("event", "near"))).alias("events"))
 
 
-def date_columns(days: np.ndarray, events: Sequence, n_train: int) -> np.ndarray:
-    """Trend, weekday and event columns; the time of the year once a full year is known."""
-    t = days.astype("datetime64[D]").astype(np.int64)
+def date_columns(t: np.ndarray, events: Sequence, n_train: int) -> np.ndarray:
+    """Trend, weekday and event columns of the days ``t``; the time of the year once a full year is known."""
     columns = [(t - t[0]) / 365.25, *(t % 7 == k for k in range(6))]
     if n_train > 365:
         angle = 2 * np.pi * t / 365.25
         columns += [f(k * angle) for k in (1, 2) for f in (np.sin, np.cos)]
-    per_day = [dict(e) if e is not None else {} for e in events]
-    columns += [[e.get(name, 0.0) for e in per_day] for name in sorted(set().union(*per_day))]
-    return np.column_stack(columns).astype(float)
+    near: dict[str, np.ndarray] = {}
+    for i, of_day in enumerate(events):
+        for name, value in dict(of_day).items() if of_day is not None else ():
+            near.setdefault(name, np.zeros(len(t)))[i] = value
+    return np.column_stack(columns + [near[name] for name in sorted(near)]).astype(float)
 
 
 def driver_columns(values: np.ndarray) -> np.ndarray:
@@ -71,9 +71,9 @@ def held_out_error(y: np.ndarray, columns: np.ndarray, weights: np.ndarray, hori
     scale = np.sqrt(np.average(centred[:n] ** 2, axis=0, weights=w))
     centred = centred[:, scale > 1e-9] / scale[scale > 1e-9]
     root = np.sqrt(w)[:, None]
-    design = np.vstack([centred[:n] * root, np.eye(centred.shape[1])])
-    target = np.concatenate([(y[:n] - level) * root[:, 0], np.zeros(centred.shape[1])])
-    fitted = level + centred @ np.linalg.lstsq(design, target, rcond=None)[0]
+    design = centred[:n] * root
+    squares = design.T @ design + np.eye(centred.shape[1])
+    fitted = level + centred @ np.linalg.solve(squares, design.T @ ((y[:n] - level) * root[:, 0]))
     recent = slice(n - RECENT_DAYS, n)
     fitted += np.average(y[recent] - fitted[recent], weights=w[recent])
     return float(100 * np.mean(np.abs((y[n:] - np.maximum(fitted[n:], 0)) / y[n:])))
@@ -85,25 +85,29 @@ def driver_gain(series: DataFrame, values: DataFrame, calendar: DataFrame, horiz
     ``horizon`` days forecast without and with the region's drivers.
 
     Drivers of held-out days count as known, prices don't. Without any driver
-    value on the series' days both errors are equal. A task holds one series
-    at a time, whose size is its day span.
+    value on the series' days both errors are equal. A task holds one region at
+    a time: its drivers once, and the days of each of its items.
     """
-    days = min_history(series, min_days).join(daily_drivers(values, drivers), ["region", "ds"], "left")
-    days = days.join(event_closeness(calendar), "ds", "left")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("ds")
-        y, age = rows["y"].to_numpy(), np.arange(len(rows))[::-1]
-        weights = 0.5 ** (age / MEMORY_DAYS) * np.where(rows["is_filled"], GAP_WEIGHT, 1.0)
-        dates = date_columns(pd.to_datetime(rows["ds"]).to_numpy(), rows["events"], len(rows) - horizon)
-        without = with_drivers = held_out_error(y, dates, weights, horizon)
-        known = rows["drivers"].notna()
-        if known.any():
-            held = np.array([d if d is not None else [np.nan] * len(drivers) for d in rows["drivers"]], dtype=float)
+    days = series.join(F.broadcast(event_closeness(calendar)), "ds", "left")
+    days = days.select(*KEYS, F.unix_date("ds").alias("day"), "y", "is_filled", "events")
+    by_day = daily_drivers(values, drivers).select("region", F.unix_date("ds").alias("day"), "drivers")
+
+    def compare(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = pd.DataFrame(np.array(known["drivers"].tolist(), dtype=float).reshape(-1, len(drivers)), index=known["day"])
+        out = []
+        for _, one in rows.groupby("item", dropna=False):
+            if len(one) < min_days:
+                continue
+            one = one.sort_values("day")
+            y, t, age = one["y"].to_numpy(), one["day"].to_numpy(), np.arange(len(one))[::-1]
+            weights = 0.5 ** (age / MEMORY_DAYS) * np.where(one["is_filled"], GAP_WEIGHT, 1.0)
+            dates = date_columns(t, one["events"], len(one) - horizon)
+            without = with_drivers = held_out_error(y, dates, weights, horizon)
+            held = known.reindex(t).to_numpy()
             if np.isfinite(held).any():
                 with_drivers = held_out_error(y, np.hstack([dates, driver_columns(held)]), weights, horizon)
-        return pd.DataFrame({"item": rows["item"].iloc[:1], "region": rows["region"].iloc[:1], "mape_without": without,
-                             "mape_with": with_drivers, "n_driver_days": int(known.sum())})
+            out.append((one["item"].iloc[0], one["region"].iloc[0], without, with_drivers, int(np.isin(t, known.index).sum())))
+        return pd.DataFrame(out, columns=["item", "region", "mape_without", "mape_with", "n_driver_days"])
 
-    return days.select(*KEYS, "ds", "y", "is_filled", "drivers", "events").groupBy(*KEYS).applyInPandas(
+    return days.groupBy("region").cogroup(by_day.groupBy("region")).applyInPandas(
         compare, "item string, region string, mape_without double, mape_with double, n_driver_days long")

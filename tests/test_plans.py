@@ -3,7 +3,7 @@ filters into the Parquet scan and read only the columns they need."""
 
 import pytest
 
-from panelcast.operators import requests
+from panelcast.operators import cleaning, requests
 from panelcast.sources.tables import read_table
 from tests.jobs import find_job
 
@@ -66,3 +66,23 @@ def test_the_steps_of_requests_are_not_broadcast(spark, sf001):
 def test_a_forecaster_reads_each_series_once(spark, sf001):
     plan = physical_plan(find_job("custom_forecaster_apply")(spark, sf001))
     assert plan.count("Union") == 1  # of the regional and the national series
+
+
+@pytest.fixture()
+def large_tables(spark, monkeypatch):
+    """Plans as for tables that are too large to broadcast or for a few tasks to sort."""
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1_000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def shuffles(df) -> list[str]:
+    return [line for line in physical_plan(df).splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_prices_meet_the_drivers_after_one_shuffle(spark, sf001, large_tables):
+    found = shuffles(find_job("driver_gain_backtest")(spark, sf001))
+    assert sum("REPARTITION_BY_NUM" in line for line in found) == 1
+    assert sum("ds#" in line for line in found) <= 3  # the drivers' days, and the calendar's twice
