@@ -6,7 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast import KEYS, NATIONAL
@@ -262,31 +262,51 @@ def cost_pressure(panel: DataFrame) -> DataFrame:
     long-run mean price. It moves with region-wide cost pressure (fuel,
     transport, weather shocks) that hits many items at once."""
     item_mean = panel.groupBy("item").agg(F.avg("price").alias("_m"))
-    rel = panel.join(item_mean, "item").select("region", "ds", (F.col("price") / F.col("_m")).alias("_r"))
+    rel = panel.join(F.broadcast(item_mean), "item").select("region", "ds", (F.col("price") / F.col("_m")).alias("_r"))
     return rel.groupBy("region", "ds").agg(F.avg("_r").alias("driver"))
 
 
-def with_drivers(series_df: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Join outside drivers to series rows by (region, ds) before training."""
-    return series_df.join(drivers, ["region", "ds"], "left")
+MOMENTS = ("syy", "sdd", "syd", "sty", "std", "stt", "my", "md", "mt")
+
+
+def lead_moments(y: np.ndarray, driver: np.ndarray, horizon: int) -> list[tuple]:
+    """For each h up to ``horizon``: h, the number of pairs of rows h apart, and
+    the sample (co)variances and means of y, the driver and the later y."""
+    out = []
+    for h in range(1, min(horizon, len(y) - 1) + 1):
+        n = len(y) - h
+        held = np.stack([y[:-h], driver[:-h], y[h:]])
+        means = held.mean(axis=1)
+        held = held - means[:, None]
+        s = held @ held.T / max(n - 1, 1)
+        out.append((h, n, s[0, 0], s[1, 1], s[0, 1], s[2, 0], s[2, 1], s[2, 2], *means))
+    return out
 
 
 def driver_regression_forecast(series_df: DataFrame, drivers: DataFrame, horizon: int,
                                model: str = "DriverOLS") -> DataFrame:
     """Direct forecast y(T + h) = a_h + b_h y(T) + c_h driver(T), one fit
-    per (series, h). The training pairs come from ``lead`` over the series
-    window (no self-join) and the fit from covariance aggregates, solved
-    in closed form; a degenerate driver falls back to y(T) alone."""
-    rows = with_drivers(series_df, drivers).where(F.col("driver").isNotNull())
-    w = Window.partitionBy(*KEYS).orderBy("ds")
-    leads = F.array(*[F.lead("y", h).over(w) for h in range(1, horizon + 1)])
-    ahead = rows.select(*KEYS, "y", "driver", leads.alias("_ahead"))
-    pairs = ahead.select(*KEYS, "y", "driver", F.posexplode("_ahead").alias("_i", "t")).where(F.col("t").isNotNull())
-    pairs = pairs.select(*KEYS, (F.col("_i") + 1).alias("h"), "y", "driver", "t")
-    s = pairs.groupBy(*KEYS, "h").agg(
-        F.var_samp("y").alias("syy"), F.var_samp("driver").alias("sdd"), F.covar_samp("y", "driver").alias("syd"),
-        F.covar_samp("t", "y").alias("sty"), F.covar_samp("t", "driver").alias("std"), F.var_samp("t").alias("stt"),
-        F.avg("y").alias("my"), F.avg("driver").alias("md"), F.avg("t").alias("mt"), F.count(F.lit(1)).alias("n"))
+    per (series, h), over the days on which the region has a driver value.
+
+    A task holds one region at a time, joins its drivers to its series by day
+    and sums up the pairs of days h apart; the fits are solved in closed form.
+    A degenerate driver falls back to y(T) alone."""
+    days = series_df.select(*KEYS, F.unix_date("ds").alias("day"), "y")
+    known = drivers.where(F.col("driver").isNotNull()).select(
+        F.col("region").alias("place"), F.unix_date("ds").alias("day"), "driver")
+
+    def sum_up(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        rows = rows.merge(known[["day", "driver"]], on="day").sort_values("day")
+        for _, one in rows.groupby("item", dropna=False):
+            y, driver = one["y"].to_numpy(), one["driver"].to_numpy()
+            last = (one["item"].iloc[0], one["region"].iloc[0], one["day"].iloc[-1], y[-1], driver[-1])
+            out += [(*last, *moments) for moments in lead_moments(y, driver, horizon)]
+        return pd.DataFrame(out, columns=[*KEYS, "last_day", "last_y", "last_driver", "h", "n", *MOMENTS])
+
+    s = days.groupBy("region").cogroup(known.groupBy("place")).applyInPandas(
+        sum_up, "item string, region string, last_day int, last_y double, last_driver double, h int, n long, "
+        + ", ".join(f"{name} double" for name in MOMENTS))
     det = F.col("syy") * F.col("sdd") - F.col("syd") * F.col("syd")
     ok = det > F.lit(1e-12) * F.col("syy") * F.col("sdd")
     b = F.when(ok, (F.col("sty") * F.col("sdd") - F.col("std") * F.col("syd")) / det).otherwise(
@@ -296,14 +316,12 @@ def driver_regression_forecast(series_df: DataFrame, drivers: DataFrame, horizon
     s = s.select("*", (F.col("mt") - F.col("b") * F.col("my") - F.col("c") * F.col("md")).alias("a"),
                  (F.greatest(F.col("stt") - F.col("b") * F.col("sty") - F.col("c") * F.col("std"), F.lit(0.0))
                   * (F.col("n") - 1) / F.greatest(F.col("n") - 3, F.lit(1))).alias("rv"))
-    last = rows.groupBy(*KEYS).agg(F.max_by(F.struct("y", "driver"), "ds").alias("_l"), F.max("ds").alias("last_ds"))
-    fc = s.join(last, list(KEYS))
-    yhat = F.col("a") + F.col("b") * F.col("_l.y") + F.col("c") * F.col("_l.driver")
+    yhat = F.col("a") + F.col("b") * F.col("last_y") + F.col("c") * F.col("last_driver")
     half = F.lit(1.2815515655446004) * F.sqrt("rv")
-    return fc.select(*KEYS, F.lit(model).alias("model"), F.col("h").cast("int").alias("step"),
-                     F.date_add("last_ds", F.col("h")).alias("ds"), floor_zero(yhat).alias("yhat"),
-                     floor_zero(yhat - half).alias("yhat_lower"), floor_zero(yhat + half).alias("yhat_upper"),
-                     F.col("c").alias("driver_coef"))
+    return s.select(*KEYS, F.lit(model).alias("model"), F.col("h").alias("step"),
+                    F.date_from_unix_date(F.col("last_day") + F.col("h")).alias("ds"), floor_zero(yhat).alias("yhat"),
+                    floor_zero(yhat - half).alias("yhat_lower"), floor_zero(yhat + half).alias("yhat_upper"),
+                    F.col("c").alias("driver_coef"))
 
 
 def external_regressor_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
@@ -313,6 +331,6 @@ def external_regressor_forecast(spark: SparkSession, root: str, horizon: int = 3
     regional price index derived from the panel itself; any table with the
     same (region, ds, driver) shape can be passed to
     :func:`driver_regression_forecast` instead."""
-    pnl = inputs.panel(spark, root)
+    pnl = inputs.panel(spark, root, deal_by=["region"])
     reg = series.min_history(series.regional_series(pnl), MIN_ROWS)
     return driver_regression_forecast(reg, cost_pressure(pnl), horizon)

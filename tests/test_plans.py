@@ -86,3 +86,8 @@ def test_prices_meet_the_drivers_after_one_shuffle(spark, sf001, large_tables):
     found = shuffles(find_job("driver_gain_backtest")(spark, sf001))
     assert sum("REPARTITION_BY_NUM" in line for line in found) == 1
     assert sum("ds#" in line for line in found) <= 3  # the drivers' days, and the calendar's twice
+
+
+def test_series_meet_their_driver_after_one_shuffle(spark, sf001, large_tables):
+    found = shuffles(find_job("external_regressor_forecast")(spark, sf001))
+    assert not any("ds#" in line or "h#" in line for line in found)
