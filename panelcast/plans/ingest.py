@@ -90,6 +90,6 @@ def ingest_price_sheets(spark: SparkSession, root: str) -> DataFrame:
 def deduplicate_price_store(spark: SparkSession, root: str) -> DataFrame:
     """Repair the stored table and publish the result as a new version."""
     base = run_dir(spark, "dedup")
-    repaired = cleaning.clean_panel(inputs.store(spark, root), keep_row_no=True)
+    repaired = cleaning.clean_panel(cleaning.deal(inputs.store(spark, root)), keep_row_no=True)
     path = publish_store(repaired.select("row_no", "ds", "region", "item", "price"), f"{base}/price_store")
     return spark.read.schema(PRICE_STORE).parquet(path).select("ds", "region", "item", "price", "row_no")

@@ -91,3 +91,10 @@ def test_prices_meet_the_drivers_after_one_shuffle(spark, sf001, large_tables):
 def test_series_meet_their_driver_after_one_shuffle(spark, sf001, large_tables):
     found = shuffles(find_job("external_regressor_forecast")(spark, sf001))
     assert not any("ds#" in line or "h#" in line for line in found)
+
+
+def test_a_large_store_is_dealt_to_many_tasks(spark, sf001, large_tables):
+    dealt = cleaning.deal(read_table(spark, sf001, "price_store"))
+    assert dealt.rdd.getNumPartitions() == dealt.count() // 1_000
+    found = shuffles(find_job("lag_features")(spark, sf001))
+    assert any("REPARTITION_BY_NUM" in line for line in found)
