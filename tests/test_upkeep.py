@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.prices import parse_price_text
-from panelcast.operators import backtest, baselines, forecasting
+from panelcast.operators import backtest, baselines, cleaning, forecasting
 from panelcast.operators.analytics import data_fingerprint
 from panelcast.plans import ingest, inputs, serving
+from panelcast.session import SCAN_BYTES
 from panelcast.sources import forecast_store
 from panelcast.sources.workbooks import date_cell
 
@@ -98,3 +99,16 @@ def test_two_uploads_add_up(spark, sf001, tmp_path):
     columns = ["ds", "region", "item", "price"]
     apart, at_once = (ingest.read_store(spark, f"{tmp_path}/{x}").select(columns) for x in ("store", "at_once"))
     assert apart.exceptAll(at_once).count() == 0 and at_once.exceptAll(apart).count() == 0
+
+
+@pytest.mark.parametrize("chosen, then", [(None, "16m"), ("64m", "64m")])
+def test_tasks_that_deal_a_large_table_read_little_each(spark, monkeypatch, chosen, then):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    before = spark.conf.get(SCAN_BYTES)
+    spark.conf.unset(SCAN_BYTES) if chosen is None else spark.conf.set(SCAN_BYTES, chosen)
+    try:
+        dealt = cleaning.deal(spark.range(100).select(F.lit("rice").alias("item"), F.col("id").cast("string").alias("region")))
+        assert dealt.count() == 100 and dealt.rdd.getNumPartitions() == 10
+        assert spark.conf.get(SCAN_BYTES) == then
+    finally:
+        spark.conf.set(SCAN_BYTES, before)
