@@ -77,6 +77,25 @@ def test_new_forecasts_replace_older_ones_of_the_same_series(spark, sf001, monke
     assert stored.where(F.col("model") != market_models.MODEL).count() > 0
 
 
+def test_new_markets_go_through_the_series_twice(spark, sf001, monkeypatch):
+    """Once for the short ones, and once for how the others moved."""
+    regional, rows_read = market_models.inputs.regional, spark.sparkContext.accumulator(0)
+    n_rows = regional(spark, sf001).count()
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(*args):
+        rows = regional(*args)
+        return rows.mapInPandas(counted, rows.schema)
+
+    monkeypatch.setattr(market_models.inputs, "regional", watched)
+    market_models.forecast_new_markets(spark, sf001)
+    assert n_rows <= rows_read.value <= 2 * n_rows
+
+
 def test_drivers_help_where_prices_follow_them(spark, feasts):
     rng = random.Random(4)
     rain = [rng.uniform(0, 60) for _ in range(120)]
