@@ -159,13 +159,14 @@ def choose_and_forecast(spark, root, series_df: DataFrame, horizons: DataFrame)
 def auto_model_selection_national(spark: SparkSession, root: str) -> DataFrame:
     """Batch auto mode over national series; stores leaderboard, forecasts
     and a manifest."""
-    nat = inputs.national(spark, root)
+    nat = inputs.national(spark, root).persist()
     horizons = nat.select(*KEYS).distinct().withColumn("horizon", F.lit(HORIZON))
     fc, board = choose_and_forecast(spark, root, nat, horizons)
     fc = _with_last(fc, nat)
     base = run_dir(spark, "auto_national")
     versioned.publish(board, f"{base}/leaderboard")
     path = forecast_store.write_forecasts(fc, base)
+    nat.unpersist()
     written = spark.read.schema(forecast_store.FORECAST_STORE).parquet(path)
     fp = analytics.data_fingerprint(inputs.panel(spark, root), with_content=True)
     generated = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)

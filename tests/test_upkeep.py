@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.functions.prices import parse_price_text
-from panelcast.operators import backtest, baselines, cleaning, forecasting
+from panelcast.operators import backtest, baselines, cleaning, forecasting, series
 from panelcast.operators.analytics import data_fingerprint
-from panelcast.plans import ingest, inputs, serving
+from panelcast.plans import ingest, inputs, models, serving
 from panelcast.session import SCAN_BYTES
 from panelcast.sources import forecast_store
 from panelcast.sources.workbooks import date_cell
@@ -112,3 +112,22 @@ def test_tasks_that_deal_a_large_table_read_little_each(spark, monkeypatch, chos
         assert spark.conf.get(SCAN_BYTES) == then
     finally:
         spark.conf.set(SCAN_BYTES, before)
+
+
+def test_auto_mode_builds_the_national_series_once(spark, sf001, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+    national = inputs.national(spark, sf001)
+    n_rows = national.count()
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def repeat_last(spark, root, rows, horizons):  # fits no models
+        return baselines.persistence(series.last_actual(rows), 180), horizons
+
+    monkeypatch.setattr(models.inputs, "national", lambda *_: national.mapInPandas(counted, national.schema))
+    monkeypatch.setattr(models, "choose_and_forecast", repeat_last)
+    assert models.auto_model_selection_national(spark, sf001).count() > 0
+    assert rows_read.value == n_rows
