@@ -11,7 +11,7 @@ from panelcast import NATIONAL
 from panelcast.functions import formatting as fmt
 from panelcast.functions.models import resolve_model
 from panelcast.operators import analytics, evaluation, requests, series, sheets
-from panelcast.operators.cleaning import valid_store_rows
+from panelcast.operators.cleaning import on_days_of, valid_store_rows
 from panelcast.plans import inputs
 from panelcast.session import run_dir
 from panelcast.sources import forecast_store
@@ -146,14 +146,14 @@ def check_forecast_freshness(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("_run.data_fingerprint") == F.col("fingerprint"), F.lit(False)).alias("is_fresh"))
 
 
-def merged_actuals(spark: SparkSession, root: str) -> DataFrame:
-    """The store the sheet ingest would publish, without writing it."""
+def merged_actuals(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
+    """The prices that the store would have on ``days`` after the sheet ingest, without writing it."""
     cands = sheets.candidates(read_table(spark, root, "price_sheets"))
-    return sheets.merge_into_store(valid_store_rows(inputs.store(spark, root)), cands)
+    return sheets.merge_into_store(on_days_of(valid_store_rows(inputs.store(spark, root)), days), on_days_of(cands, days))
 
 
 def stored_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    merged = merged_actuals(spark, root)
+    merged = merged_actuals(spark, root, read_table(spark, root, "forecast_store"))
     actual = merged.select("item", "region", "ds", F.col("price").alias("y")).unionByName(
         series.national_daily_mean(merged).select("item", F.lit(NATIONAL).alias("region"), "ds", "y"))
     j = stored(spark, root).join(actual, ["item", "region", "ds"], "inner")

@@ -4,6 +4,7 @@ filters into the Parquet scan and read only the columns they need."""
 import pytest
 
 from panelcast.operators import cleaning, requests
+from panelcast.plans import store_views
 from panelcast.sources.tables import read_table
 from tests.jobs import find_job
 
@@ -98,3 +99,13 @@ def test_a_large_store_is_dealt_to_many_tasks(spark, sf001, large_tables):
     assert dealt.rdd.getNumPartitions() == dealt.count() // 1_000
     found = shuffles(find_job("lag_features")(spark, sf001))
     assert any("REPARTITION_BY_NUM" in line for line in found)
+
+
+def days_of(df) -> set:
+    return {r.ds for r in df.select("ds").distinct().collect()}
+
+
+def test_forecasts_are_scored_on_prices_of_their_own_days(spark, sf001):
+    forecasts = read_table(spark, sf001, "forecast_store")
+    found = days_of(store_views.merged_actuals(spark, sf001, forecasts))
+    assert found and found <= days_of(forecasts)
