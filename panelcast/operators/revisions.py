@@ -49,14 +49,14 @@ def outdated_series(written: DataFrame, forecasts: DataFrame) -> DataFrame:
     to report. A national series depends on the prices of all regions.
     """
     stored = forecasts.groupBy("item", "region").agg(F.max("last_ds").alias("last_ds"))
-    changes = true_changes(written)
-    regional = changes.select("batch_no", "item", "region", "ds", F.lit(1).alias("n"), F.col("before").isNull().alias("is_new"))
     # A national day is new if no region had a price before.
-    reported = written.groupBy("item", "ds").agg(F.min(F.struct(F.col("batch_no").isNotNull(), "batch_no"))["batch_no"].alias("first"))
-    daily = changes.groupBy("batch_no", "item", "ds").agg(F.count(F.lit(1)).cast("int").alias("n")).join(reported, ["item", "ds"])
-    national = daily.select("batch_no", "item", F.lit(NATIONAL).alias("region"), "ds", "n", F.col("first").eqNullSafe(F.col("batch_no")).alias("is_new"))
-    rows = regional.where(F.col("region") != F.lit(NATIONAL)).unionByName(national).join(stored, ["item", "region"])
+    first = F.first("batch_no").over(Window.partitionBy("item", "ds").orderBy(F.asc_nulls_first("batch_no")))
+    changes = true_changes(written.withColumn("first", first))
+    own = F.when(F.col("region") != F.lit(NATIONAL), F.struct("region", F.col("before").isNull().alias("is_new")))
+    national = F.struct(F.lit(NATIONAL).alias("region"), F.col("first").eqNullSafe(F.col("batch_no")).alias("is_new"))
+    touched = changes.select("batch_no", "item", "ds", F.explode(F.array(own, national)).alias("series"))
+    rows = touched.select("batch_no", "item", "ds", "series.*").join(stored, ["item", "region"])
     counts = rows.groupBy("batch_no", "item", "region", "last_ds").agg(
-        F.sum(F.when(F.col("ds") <= F.col("last_ds"), F.col("n")).otherwise(0)).alias("n_corrected"),
-        F.count_if((F.col("ds") > F.col("last_ds")) & F.col("is_new")).alias("n_new_days"))
+        F.count_if(F.col("ds") <= F.col("last_ds")).alias("n_corrected"),
+        F.count_distinct(F.when((F.col("ds") > F.col("last_ds")) & F.col("is_new"), F.col("ds"))).alias("n_new_days"))
     return counts.where("n_corrected > 0 or n_new_days > 0")

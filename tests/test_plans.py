@@ -109,3 +109,8 @@ def test_forecasts_are_scored_on_prices_of_their_own_days(spark, sf001):
     forecasts = read_table(spark, sf001, "forecast_store")
     found = days_of(store_views.merged_actuals(spark, sf001, forecasts))
     assert found and found <= days_of(forecasts)
+
+
+def test_outdated_series_follow_every_write_once(spark, sf001):
+    plan = physical_plan(find_job("stale_series_by_upload")(spark, sf001))
+    assert plan.count("Union") == 1  # of prices and uploads, for regional and national series alike
